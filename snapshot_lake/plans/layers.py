@@ -1,7 +1,9 @@
 """Silver and Gold sinks and scans.
 
-Writes hash-rebalance on the partition keys first so each task writes few
-directories, replace only the partitions they touch (a rerun is idempotent and
+Writes hash-partition on the partition keys first, so each task writes a
+disjoint set of directories (one file per directory) with the session's
+shuffle parallelism; AQE does not merge these tasks, so small writes stay
+parallel too.  They replace only the partitions they touch (a rerun is idempotent and
 other dates stay), and count rows with an Observation instead of a second job.
 """
 
@@ -41,8 +43,9 @@ def write_partitioned(
     obs = Observation(name)
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     mode = "dynamic" if replace == "partitions" else "static"
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     (
-        observed.hint("rebalance", *partition_cols)
+        observed.repartition(tasks, *partition_cols)
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", mode)

@@ -1,0 +1,63 @@
+"""A table rebuilt by merging one date at a time, restartable after a stop.
+
+Each merge writes the whole table as of that date to its own folder
+(`merged=D/`), then records D in a small progress table.  A restart reads
+the greatest recorded date, loads that version and goes on with the next
+date; a merge that stopped before recording is simply redone.  Readers take
+the recorded version, so they never see a half-written one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+PROGRESS_SCHEMA = "merged_date string"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    @property
+    def progress_path(self) -> str:
+        return f"{self.root}/progress"
+
+    def version_path(self, date: str) -> str:
+        return f"{self.root}/merged={date}"
+
+    def last_merged(self) -> str | None:
+        try:
+            row = self.spark.read.schema(PROGRESS_SCHEMA).json(self.progress_path).agg(F.max("merged_date")).first()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+        return row[0]
+
+    def current(self) -> DataFrame:
+        d = self.last_merged()
+        if d is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.version_path(d))
+
+    def merge(self, date: str, step: Callable[[DataFrame, str, str | None], DataFrame]) -> bool:
+        """Apply `step(current, date, last_merged)` and commit it; False if already merged."""
+        last = self.last_merged()
+        if last is not None and date <= last:
+            return False
+        merged = step(self.current(), date, last)
+        merged.write.mode("overwrite").parquet(self.version_path(date))
+        self.spark.createDataFrame([(date,)], PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(
+            self.progress_path
+        )
+        return True
+
+    def merge_all(self, dates: list[str], step: Callable[[DataFrame, str, str | None], DataFrame]) -> list[str]:
+        """Merge the dates in ascending order, skipping those already merged."""
+        return [d for d in sorted(dates) if self.merge(d, step)]

@@ -26,5 +26,5 @@ def micros(c: Column | str) -> Column:
 
 def date_start_micros(c: Column | str) -> Column:
     """Microseconds since the epoch of 00:00 UTC of a 'YYYY-MM-DD' text."""
-    d = F.try_to_date(_col(c), F.lit("yyyy-MM-dd"))
+    d = F.try_to_date(_col(c), "yyyy-MM-dd")
     return F.unix_date(d).cast("long") * F.lit(86_400_000_000)

@@ -174,17 +174,17 @@ CURRENT_COLUMNS = ["id", *spec.ATTRIBUTE_COLUMNS, "first_seen", "last_seen", "ac
 def current_rows(silver: DataFrame) -> DataFrame:
     """Per id: attributes of its greatest Silver date, first and last date seen, active."""
     rows = silver.where(F.col("id").isNotNull())
-    latest = rows.agg(F.max("ingestion_date").alias("max_d"))
+    max_d = rows.agg(F.max("ingestion_date")).first()[0]
     per_id = rows.groupBy("id").agg(
         F.max(F.struct(F.col("ingestion_date").alias("d"), _attrs().alias("a"))).alias("l"),
         F.min("ingestion_date").alias("first_seen"),
     )
-    return per_id.crossJoin(F.broadcast(latest)).select(
+    return per_id.select(
         "id",
         *[F.col(f"l.a.{c}").alias(c) for c in spec.ATTRIBUTE_COLUMNS],
         "first_seen",
         F.col("l.d").alias("last_seen"),
-        (F.col("l.d") == F.col("max_d")).alias("active"),
+        (F.col("l.d") == F.lit(max_d)).alias("active"),
     )
 
 

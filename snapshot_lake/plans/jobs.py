@@ -105,10 +105,10 @@ def discover_only(records: DataFrame, ingestion_date: str | None = None) -> Data
     """
     d = ingestion_date or latest_run_date(records)
     snapshot = records.where(F.col("run_date") == F.lit(d))
-    input_rows = snapshot.agg(F.count(F.lit(1)).alias("n"))
-    silver_n = silver_transform(snapshot.select(*spec.BRONZE_FIELDS)).agg(F.count(F.lit(1)).alias("m"))
-    return input_rows.crossJoin(silver_n).select(
-        F.lit(d).alias("run_date"), F.col("n").alias("input_rows"), F.col("m").alias("silver_rows")
+    input_rows = snapshot.count()
+    silver = silver_transform(snapshot.select(*spec.BRONZE_FIELDS))
+    return silver.agg(F.count(F.lit(1)).alias("silver_rows")).select(
+        F.lit(d).alias("run_date"), F.lit(input_rows).cast("long").alias("input_rows"), "silver_rows"
     )
 
 

@@ -1,0 +1,80 @@
+"""Sinks for streaming jobs that stay correct when a micro-batch is replayed.
+
+`KeyedStateTable` keeps a table with one row per key.  Each micro-batch of
+an update-mode aggregation carries the new values of the keys it changed;
+merging replaces those keys and commits a new version named after the batch
+id.  A batch at or below the last committed id is skipped, so replays after
+a restart change nothing.
+
+`AppendOnceTable` appends rows whose key was never delivered before; each
+batch writes its own partition, replaced as a whole if the batch is replayed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from snapshot_lake.plans.versioned import VersionedTable
+
+
+def _version(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
+class KeyedStateTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], partition_by: Sequence[str] = ()):
+        self.table = VersionedTable(spark, root, schema)
+        self.keys = list(keys)
+        self.partition_by = list(partition_by)
+
+    def merge_batch(self, updates: DataFrame, batch_id: int) -> None:
+        def step(current: DataFrame, _date: str, _last: str | None) -> DataFrame:
+            upd = updates.select(*self.table.schema.fieldNames())
+            cond = [current[k].eqNullSafe(upd[k]) for k in self.keys]
+            kept = current.join(upd.select(*self.keys), cond, "left_anti")
+            return kept.unionByName(upd)
+
+        self.table.merge(_version(batch_id), step)
+
+    def current(self) -> DataFrame:
+        return self.table.current()
+
+
+class AppendOnceTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+
+    def _delivered(self, before: int) -> DataFrame | None:
+        try:
+            df = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])).parquet(self.root)
+            df.schema  # resolve the path now
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return None
+            raise
+        return df.where(F.col("batch_id") < before).select(self.key)
+
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        prior = self._delivered(batch_id)
+        new = rows if prior is None else rows.join(prior, self.key, "left_anti")
+        (
+            new.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.root)
+        )
+
+    def rows(self) -> DataFrame:
+        found = self._delivered(1 << 62)
+        if found is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])).parquet(self.root).drop("batch_id")

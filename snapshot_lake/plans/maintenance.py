@@ -57,3 +57,34 @@ def run_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_brewery_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted types for Silver rows of the latest snapshot that have none."""
     return fill_missing_types(silver_of(spark, tables_dir))
+
+
+def run_nearest_breweries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three nearest other breweries of every located brewery on the latest snapshot."""
+    from snapshot_lake.operators.geo import located, nearest_neighbours
+
+    return nearest_neighbours(located(silver_of(spark, tables_dir)), k=3)
+
+
+# DuckDB statement over the input tables that states the nearest neighbours by
+# comparing every pair of located breweries (fine for checking small inputs).
+
+def _nearest_sql() -> str:
+    from snapshot_lake.operators.geo import EARTH_RADIUS_KM
+    from snapshot_lake.plans.daily import SILVER_OF_DATE_SQL
+
+    pts = f"""(SELECT id, latitude AS lat, longitude AS lon FROM ({SILVER_OF_DATE_SQL})
+      WHERE id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)"""
+    dist = (
+        f"2 * {EARTH_RADIUS_KM} * asin(least(1.0, sqrt(pow(sin((radians(b.lat) - radians(a.lat)) / 2), 2) + "
+        "cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin((radians(b.lon) - radians(a.lon)) / 2), 2))))"
+    )
+    return f"""
+SELECT id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance_km FROM (
+  SELECT a.id, b.id AS neighbor_id, {dist} AS distance_km,
+         row_number() OVER (PARTITION BY a.id ORDER BY {dist}, b.id) AS rank
+  FROM {pts} AS a JOIN {pts} AS b ON a.id <> b.id
+) WHERE rank <= 3"""
+
+
+NEAREST_BREWERIES_SQL = _nearest_sql()

@@ -102,3 +102,42 @@ def test_classifier_held_out_accuracy_on_lake_rows(spark, sf001):
     accuracy = scored.select(F.avg((F.col("predicted_type") == F.col("brewery_type")).cast("double"))).first()[0]
     majority = test.groupBy("brewery_type").count().agg(F.max("count")).first()[0] / test.count()
     assert accuracy >= majority - 0.05
+
+
+def _brute_knn(rows, k):
+    import math
+
+    def hav(a, b):
+        p1, p2 = math.radians(a[1]), math.radians(b[1])
+        dphi = p2 - p1
+        dl = math.radians(b[2]) - math.radians(a[2])
+        h = math.sin(dphi / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * 6371.0088 * math.asin(min(1.0, math.sqrt(h)))
+
+    out = {}
+    for a in rows:
+        cands = sorted(((hav(a, b), b[0]) for b in rows if b[0] != a[0]), key=lambda t: (round(t[0], 9), t[1]))
+        for r, (d, nid) in enumerate(cands[:k], start=1):
+            out[(a[0], r)] = (nid, d)
+    return out
+
+
+def test_nearest_matches_brute_force_on_odd_points(spark):
+    from snapshot_lake.operators.geo import nearest_neighbours
+
+    rng = random.Random(11)
+    rows = [(f"p{i:03d}", rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(150)]
+    rows += [(f"d{i:03d}", 10.0, 20.0) for i in range(8)]  # one location holding many rows
+    rows += [("pole-n", 90.0, 0.0), ("pole-n2", 89.999, 120.0), ("east", 0.0, 179.9999), ("west", 0.0, -179.9999)]
+    rows += [("c1", 48.0, 11.0), ("c2", 48.0001, 11.0001), ("c3", 48.00005, 11.00005)]
+    df = spark.createDataFrame(rows, "id string, lat double, lon double")
+    got = {(r.id, r.rank): (r.neighbor_id, r.distance_km) for r in nearest_neighbours(df, k=3).collect()}
+    want = _brute_knn(rows, 3)
+    assert set(got) == set(want)
+    for key, (nid, d) in want.items():
+        assert got[key][0] == nid, key
+        assert abs(got[key][1] - d) < 1e-6
+
+
+def test_nearest_matches_oracle(spark, sf001):
+    assert_same(maintenance.run_nearest_breweries(spark, sf001), sf001, maintenance.NEAREST_BREWERIES_SQL)

@@ -117,3 +117,24 @@ FROM (
 
 
 FULL_REFRESH_SQL = _full_refresh_sql()
+
+
+def ingest(spark: SparkSession, url_template: str, run_date: str, base: str, per_page: int = 200, **options) -> RefreshReport:
+    """Fetch every page of the API in parallel and land it with its manifest.
+
+    The fetched pages are written once to a staging table and landed from
+    there, so retried fetch tasks never reach the Bronze folder twice.
+    """
+    from snapshot_lake.sources.paged_api import landed, read_pages
+
+    paths = layer_paths(base)
+    staging = f"{base}/fetched/run_date={run_date}"
+    landed(read_pages(spark, url_template, per_page, **options), run_date).write.mode("overwrite").parquet(staging)
+    pages = spark.read.parquet(staging)
+    bronze.write_pages(pages, paths["bronze"])
+    bronze.write_manifests(bronze.manifest(pages, per_page), paths["manifests"])
+    report = RefreshReport(run_date, paths=paths)
+    m = bronze.read_manifests(spark, paths["manifests"]).where(F.col("run_date") == run_date).first()
+    report.rows["pages"] = int(m["pages"]) if m else 0
+    report.rows["records"] = int(m["records"]) if m else 0
+    return report

@@ -95,3 +95,15 @@ GEO_GRID_DENSITY_SQL = f"""
 SELECT CAST(floor(latitude) AS INTEGER) AS cell_lat, CAST(floor(longitude) AS INTEGER) AS cell_lon,
        count(*) AS breweries, count(DISTINCT country) AS countries
 FROM {_SILVER_D} WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY ALL"""
+
+# Unicode white space, as Java's (?U)\s matches it.
+_WHITE = r"[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+NAME_DUPLICATE_GROUPS_SQL = f"""
+SELECT country, state, city, normalized_name, list_sort(list(DISTINCT id)) AS ids,
+       CAST(count(DISTINCT id) AS INTEGER) AS size
+FROM (
+  SELECT country, state, city, id,
+         regexp_replace(regexp_replace(lower(name), '{_WHITE}', ' ', 'g'), '^ | $', '', 'g') AS normalized_name
+  FROM {_SILVER_D} WHERE id IS NOT NULL AND name IS NOT NULL AND city IS NOT NULL
+) GROUP BY ALL HAVING count(DISTINCT id) >= 2"""

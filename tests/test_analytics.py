@@ -96,3 +96,9 @@ def test_name_duplicates_groups(spark):
     assert len(out) == 1
     assert out[0].ids == ["1", "2", "3"] and out[0].size == 3 and out[0].normalized_name == "big bear brewing"
     assert spec.KNOWN_TYPES[0] == "micro"
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_name_duplicate_groups_match_oracle(spark, data_root, tables):
+    tables_dir = f"{data_root}/{tables}"
+    assert_same(analytics.run_name_duplicate_groups(spark, tables_dir), tables_dir, analytics.NAME_DUPLICATE_GROUPS_SQL)

@@ -75,3 +75,9 @@ def test_export_replaces_earlier_result(spark, sf001, scratch_dir):
         refresh.export_result(result, location, fmt)
         back = refresh.export_result(result, location, fmt)
         assert_same(back, sf001, TYPES_PER_STATE_SQL)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_json_type_drift_matches_oracle(spark, data_root, tables):
+    tables_dir = f"{data_root}/{tables}"
+    assert_same(landing.run_json_type_drift(spark, tables_dir), tables_dir, landing.JSON_TYPE_DRIFT_SQL)

@@ -15,7 +15,7 @@ from snapshot_lake.operators.aggregate import gold_counts
 from snapshot_lake.operators.clean import silver_history
 from snapshot_lake.plans import jobs, layers
 from snapshot_lake.plans.daily import _clean_sql
-from snapshot_lake.plans.lake_tables import lake_tables
+from snapshot_lake.plans.lake_tables import adopt, lake_tables
 from snapshot_lake.plans.versioned import VersionedTable
 from snapshot_lake.sources import catalog
 from snapshot_lake.sources.tables import brewery_records
@@ -36,6 +36,7 @@ def run_silver_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rebuilt for every well-formed run date in one job, read back."""
     root = run_folder(spark, "silver")
     jobs.silver_backfill(spark, brewery_records(spark, tables_dir), root)
+    adopt(spark, tables_dir, "silver", root)
     return layers.read_silver(spark, root)
 
 
@@ -43,6 +44,7 @@ def run_gold_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold rebuilt for every date of the lake's Silver table, read back."""
     gold_root = run_folder(spark, "gold")
     jobs.gold_backfill(spark, _silver_written(spark, tables_dir), gold_root)
+    adopt(spark, tables_dir, "gold", gold_root)
     return layers.read_gold(spark, gold_root)
 
 

@@ -131,3 +131,34 @@ FROM (
     AND regexp_matches(object_key, '^{spec.DATASET}/ingestion_date=[^/]*/country=[^/]*/state=[^/]*/[^/]*\\.parquet$')
 ) GROUP BY ALL
 HAVING count(*) >= 2 AND sum(size_bytes) / count(*) < {TARGET_FILE_BYTES}"""
+
+
+def partition_files(spark: SparkSession, root: str) -> DataFrame:
+    """Data files and bytes per (ingestion_date, country, state) folder of a written table.
+
+    Spark lists the files (binaryFile with only path and length selected reads
+    no content); values are taken from the folder names as written.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(root)
+        .select("path", "length")
+    )
+    pattern = r"/ingestion_date=([^/]*)/country=([^/]*)/state=([^/]*)/[^/]*$"
+    return (
+        files.select(
+            *[F.regexp_extract("path", pattern, i).alias(c) for i, c in enumerate(spec.PARTITION_KEYS, start=1)],
+            "length",
+        )
+        .groupBy(*spec.PARTITION_KEYS)
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("bytes"))
+    )
+
+
+def run_silver_partition_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes per partition of the lake's Silver table."""
+    from snapshot_lake.plans.lake_tables import lake_tables
+
+    return partition_files(spark, lake_tables(spark, tables_dir)["silver"])

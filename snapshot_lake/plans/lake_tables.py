@@ -29,19 +29,36 @@ def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
     return tuple(str(x) for x in row)
 
 
+def _key(spark: SparkSession, tables_dir: str) -> tuple:
+    return (spark.sparkContext.applicationId, tables_dir.rstrip("/"), _fingerprint(spark, tables_dir))
+
+
+def adopt(spark: SparkSession, tables_dir: str, layer: str, root: str) -> None:
+    """Serve a table a backfill just wrote as the lake's `layer` from now on.
+
+    Adopting a new Silver drops the Gold built from the previous one.
+    """
+    key = _key(spark, tables_dir)
+    with _LOCK:
+        built = _BUILT.setdefault(key, {"base": root.rsplit("/", 1)[0]})
+        built[layer] = root
+        if layer == "silver":
+            built.pop("gold", None)
+
+
 def lake_tables(spark: SparkSession, tables_dir: str, layers: tuple[str, ...] = ("silver",)) -> dict[str, str]:
     """Roots of the Silver (and on request Gold) tables built from `tables_dir`."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), _fingerprint(spark, tables_dir))
+    key = _key(spark, tables_dir)
     with _LOCK:
         built = _BUILT.get(key)
-        if built is None:
+        if built is None or "silver" not in built:
             base = run_folder(spark, "lake")
-            built = {}
+            built = {"base": base}
             jobs.silver_backfill(spark, brewery_records(spark, tables_dir), f"{base}/silver")
             built["silver"] = f"{base}/silver"
-            built["base"] = base
             _BUILT[key] = built
         if "gold" in layers and "gold" not in built:
-            jobs.gold_backfill(spark, built["silver"], f"{built['base']}/gold")
-            built["gold"] = f"{built['base']}/gold"
+            gold_root = run_folder(spark, "lake_gold")
+            jobs.gold_backfill(spark, built["silver"], gold_root)
+            built["gold"] = gold_root
         return dict(built)

@@ -16,10 +16,12 @@ template contains `{page}` and optionally `{per_page}`.
 from __future__ import annotations
 
 import json
+import sys
 import time
 import urllib.request
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -107,6 +109,9 @@ class PagedJsonSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register the source; its code travels with the job, so Python workers
+    need not have this package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(PagedJsonSource)
 
 

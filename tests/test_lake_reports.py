@@ -55,3 +55,19 @@ def test_complete_snapshot_needs_manifest(spark):
     assert [r[0] for r in rows] == ["2025-08-16"]
     assert latest_complete_run_date(_listing(spark, keys[1:]), "b", "ds").count() == 0
     assert _listing(spark, keys).where(F.lit(True)).count() == 2
+
+
+def test_partition_audit_counts_written_files(spark, sf001, scratch_dir):
+    import glob
+    import os
+
+    from snapshot_lake.plans import jobs
+    from snapshot_lake.sources.tables import brewery_records
+
+    root = f"{scratch_dir}/silver"
+    jobs.silver_backfill(spark, brewery_records(spark, sf001), root)
+    audit = lake_reports.partition_files(spark, root).collect()
+    files = glob.glob(f"{root}/**/*.parquet", recursive=True)
+    assert sum(r.files for r in audit) == len(files)
+    assert sum(r.bytes for r in audit) == sum(os.path.getsize(f) for f in files)
+    assert len(audit) == len({os.path.dirname(f) for f in files})

@@ -36,3 +36,10 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def layer_paths(base: str) -> dict[str, str]:
     """Roots of the Bronze, Silver and Gold tables of one dataset below `base`."""
     return {layer: f"{base}/{layer}" for layer in ("bronze", "manifests", "silver", "gold", "quarantine")}
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the path's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapshot_lake.lake import path_exists
+
 PROGRESS_SCHEMA = "merged_date string"
 
 
@@ -32,13 +34,9 @@ class VersionedTable:
         return f"{self.root}/merged={date}"
 
     def last_merged(self) -> str | None:
-        try:
-            row = self.spark.read.schema(PROGRESS_SCHEMA).json(self.progress_path).agg(F.max("merged_date")).first()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return row[0]
+        if not path_exists(self.spark, self.progress_path):
+            return None
+        return self.spark.read.schema(PROGRESS_SCHEMA).json(self.progress_path).agg(F.max("merged_date")).first()[0]
 
     def current(self) -> DataFrame:
         d = self.last_merged()

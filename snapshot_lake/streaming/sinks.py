@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapshot_lake.lake import path_exists
 from snapshot_lake.plans.versioned import VersionedTable
 
 
@@ -51,15 +52,14 @@ class AppendOnceTable:
         self.schema = schema
         self.key = key
 
+    def _table(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.root):
+            return None
+        return self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])).parquet(self.root)
+
     def _delivered(self, before: int) -> DataFrame | None:
-        try:
-            df = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])).parquet(self.root)
-            df.schema  # resolve the path now
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-        return df.where(F.col("batch_id") < before).select(self.key)
+        df = self._table()
+        return None if df is None else df.where(F.col("batch_id") < before).select(self.key)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         prior = self._delivered(batch_id)
@@ -74,7 +74,7 @@ class AppendOnceTable:
         )
 
     def rows(self) -> DataFrame:
-        found = self._delivered(1 << 62)
-        if found is None:
+        df = self._table()
+        if df is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])).parquet(self.root).drop("batch_id")
+        return df.drop("batch_id")

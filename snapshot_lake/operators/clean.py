@@ -120,3 +120,15 @@ def silver_history(records: DataFrame) -> DataFrame:
     dated = records.where(is_iso_date("run_date")).select("run_date", *spec.BRONZE_FIELDS)
     cleaned = silver_transform(dated, snapshot_cols=["run_date"])
     return as_stored(cleaned.withColumnRenamed("run_date", "ingestion_date"))
+
+
+def silver_partition_weights(records: DataFrame, dated: bool = True) -> DataFrame:
+    """One row per Bronze record with the Silver partition it will land in.
+
+    Before de-duplication, so it over-counts repeated rows; it only sizes files.
+    """
+    place = {
+        c: F.nullif(F.coalesce(trim_spaces(c), F.lit(v)), F.lit("")) for c, v in spec.PLACE_DEFAULTS.items()
+    }
+    rows = records.where(is_iso_date("run_date")) if dated else records
+    return rows.select(F.col("run_date").alias("ingestion_date"), place["country"].alias("country"), place["state"].alias("state"))

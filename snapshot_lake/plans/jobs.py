@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from snapshot_lake import spec
 from snapshot_lake.functions.text import is_iso_date
 from snapshot_lake.operators.aggregate import gold_counts
-from snapshot_lake.operators.clean import silver_history, silver_rows, silver_transform
+from snapshot_lake.operators.clean import silver_history, silver_partition_weights, silver_rows, silver_transform
 from snapshot_lake.plans import layers
 from snapshot_lake.sources.listing import SnapshotNotFound, list_files, require_latest
 
@@ -58,11 +58,12 @@ def bronze_to_silver(
     """
     d = ingestion_date or latest_run_date(records)
     rows = silver_rows(records, d)
+    weights = silver_partition_weights(records.where(F.col("run_date") == F.lit(d)))
     if replace == "date":
         target = f"{silver_root.rstrip('/')}/ingestion_date={d}"
         n = layers.write_partitioned(rows.drop("ingestion_date"), target, ["country", "state"], replace="all")
     else:
-        n = layers.write_silver(rows, silver_root)
+        n = layers.write_silver(rows, silver_root, buckets=layers.file_buckets(weights, spec.PARTITION_KEYS))
     return JobResult(d, n, {d: n})
 
 
@@ -88,7 +89,8 @@ def rows_per_date(spark: SparkSession, root: str, reader=layers.read_silver) ->
 
 def silver_backfill(spark: SparkSession, records: DataFrame, silver_root: str) -> JobResult:
     """Rebuild Silver for every well-formed run date in one distributed pass."""
-    n = layers.write_silver(silver_history(records), silver_root)
+    buckets = layers.file_buckets(silver_partition_weights(records), spec.PARTITION_KEYS)
+    n = layers.write_silver(silver_history(records), silver_root, buckets=buckets)
     return JobResult(None, n, rows_per_date(spark, silver_root))
 
 

@@ -26,6 +26,39 @@ def check_format(fmt: str) -> str:
     return fmt
 
 
+ROWS_PER_FILE = 2_000_000
+MAX_BROADCAST_PARTITIONS = 200_000
+
+
+def file_buckets(weights: DataFrame, keys: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Files to write per partition: ceil(expected rows / rows_per_file), at least 1.
+
+    `weights` has one row per expected input row with the partition keys (an
+    estimate is enough, such as the raw records before de-duplication); only
+    its keys are read and counted, combined in every task before the shuffle.
+    """
+    counted = weights.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counted.select(*keys, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_file))).cast("int").alias("_buckets"))
+
+
+def _spread(df: DataFrame, keys: Sequence[str], buckets: DataFrame | None, tasks: int) -> DataFrame:
+    """Hash-partition rows on the partition keys, splitting large partitions.
+
+    A partition expected to hold more than one file's worth of rows is cut
+    into that many hash buckets of its rows, so a hot partition (a third of
+    all rows, say) is written by many tasks instead of one.  The bucket table
+    has one row per partition; it is broadcast only below a checked size.
+    """
+    if buckets is None:
+        return df.repartition(tasks, *keys)
+    n = buckets.count()
+    side = F.broadcast(buckets) if n <= MAX_BROADCAST_PARTITIONS else buckets
+    renamed = side.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "_buckets")
+    joined = df.join(renamed, [df[k].eqNullSafe(renamed[f"_b_{k}"]) for k in keys], "left")
+    salt = F.pmod(F.xxhash64(*df.columns), F.coalesce(F.col("_buckets"), F.lit(1)))
+    return joined.repartition(tasks, *keys, salt).select(*df.columns)
+
+
 def write_partitioned(
     df: DataFrame,
     root: str,
@@ -33,11 +66,13 @@ def write_partitioned(
     fmt: str = "parquet",
     replace: str = "partitions",
     name: str = "rows",
+    buckets: DataFrame | None = None,
 ) -> int:
     """Write `df` under `root` partitioned by `partition_cols`; return rows written.
 
     replace='partitions' overwrites only the partitions present in `df`;
-    replace='all' overwrites everything under `root`.
+    replace='all' overwrites everything under `root`.  `buckets` (from
+    `file_buckets`) splits partitions expected to be large over several files.
     """
     fmt = check_format(fmt)
     obs = Observation(name)
@@ -45,7 +80,7 @@ def write_partitioned(
     mode = "dynamic" if replace == "partitions" else "static"
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     (
-        observed.repartition(tasks, *partition_cols)
+        _spread(observed, partition_cols, buckets, tasks)
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", mode)
@@ -55,9 +90,9 @@ def write_partitioned(
     return int(obs.get["rows"])
 
 
-def write_silver(df: DataFrame, root: str, replace: str = "partitions") -> int:
+def write_silver(df: DataFrame, root: str, replace: str = "partitions", buckets: DataFrame | None = None) -> int:
     """Silver rows to Parquet under ingestion_date=/country=/state=."""
-    return write_partitioned(df.select(*spec.SILVER_COLUMNS), root, replace=replace, name="silver")
+    return write_partitioned(df.select(*spec.SILVER_COLUMNS), root, replace=replace, name="silver", buckets=buckets)
 
 
 def write_gold(df: DataFrame, root: str, fmt: str = "parquet", replace: str = "partitions") -> int:

@@ -34,3 +34,30 @@ def test_previews_are_whole_rows(spark, sf001):
     preview = daily.run_silver_preview(spark, sf001).collect()
     assert len(preview) == 20 and len({r.id for r in preview}) == 20
     assert all(tuple(r) in silver for r in preview)
+
+
+def test_hot_partition_is_split_over_files(spark, scratch_dir):
+    import glob
+    import os
+
+    from pyspark.sql import functions as F
+
+    from snapshot_lake.plans import layers
+
+    # Made-up rows: one partition holds most of them.
+    df = spark.range(3000).select(
+        F.col("id").cast("string").alias("id"),
+        F.lit("2025-08-16").alias("ingestion_date"),
+        F.lit("C").alias("country"),
+        F.when(F.col("id") < 2500, F.lit("hot")).otherwise(F.lit("cold")).alias("state"),
+    )
+    keys = ["ingestion_date", "country", "state"]
+    buckets = layers.file_buckets(df.select(*keys), keys, rows_per_file=500)
+    n = layers.write_partitioned(df, f"{scratch_dir}/t", keys, buckets=buckets)
+    assert n == 3000
+    hot = glob.glob(f"{scratch_dir}/t/ingestion_date=2025-08-16/country=C/state=hot/*.parquet")
+    cold = glob.glob(f"{scratch_dir}/t/ingestion_date=2025-08-16/country=C/state=cold/*.parquet")
+    assert len(hot) > 1 and len(cold) == 1
+    back = spark.read.parquet(f"{scratch_dir}/t")
+    assert back.count() == 3000 and back.select("id").distinct().count() == 3000
+    assert os.path.isdir(f"{scratch_dir}/t")

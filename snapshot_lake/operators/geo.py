@@ -2,7 +2,7 @@
 
 Points become unit vectors; the straight-line (chord) distance between two
 unit vectors grows with their great-circle distance.  At a level with cell
-side s, a query looks at the points of its own and the 26 surrounding cells.
+side s (growing fourfold per level), a query looks at the points of its own and the 26 surrounding cells.
 Any point outside that block is more than s away, so when the query's k-th
 nearest candidate lies within s, its answer is exact; otherwise the query
 moves on to the next, coarser level.  The coarsest level's block covers the
@@ -48,14 +48,16 @@ def _neighbour_cells() -> F.Column:
     )
 
 
-def nearest_neighbours(points: DataFrame, k: int = 3, finest: int = 16) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int = 3, finest: int = 7) -> DataFrame:
     """(id, rank, neighbor_id, distance_km) for points(id, lat, lon); ids unique."""
     pts = _unit_vector(points.select("id", F.col("lat").cast("double"), F.col("lon").cast("double"))).checkpoint()
     loc = Window.partitionBy("lat", "lon").orderBy("id")
     reps = pts.withColumn("_r", F.row_number().over(loc)).where(F.col("_r") <= k + 1).drop("_r").checkpoint()
     pending = pts
     answers = []
-    sizes = [2.0 ** -j for j in range(finest, 0, -1)] + [2.0]
+    # Cell sides 4^-finest .. 1/4 of the unit sphere's chord, then one level
+    # whose block holds every point (cells of side 2).
+    sizes = [4.0 ** -j for j in range(finest, 0, -1)] + [2.0]
     for s in sizes:
         q = _cells(pending, s).select("id", "lat", "lon", "x", "y", "z", "cx", "cy", "cz")
         q = q.select("*", _neighbour_cells().alias("o")).select(

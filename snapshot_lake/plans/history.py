@@ -67,21 +67,22 @@ def _dates(silver: DataFrame) -> list[str]:
     return [r[0] for r in silver.select("ingestion_date").distinct().orderBy("ingestion_date").collect()]
 
 
+_ATTRIBUTE_FIELDS = {f.name: f for f in spec.SILVER_SCHEMA.fields if f.name in spec.ATTRIBUTE_COLUMNS}
+
 SCD2_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),
         T.StructField("valid_from", T.StringType()),
         T.StructField("valid_to", T.StringType()),
         T.StructField("is_current", T.BooleanType()),
-        *[f for f in spec.SILVER_SCHEMA.fields if f.name in spec.ATTRIBUTE_COLUMNS],
+        *[_ATTRIBUTE_FIELDS[c] for c in spec.ATTRIBUTE_COLUMNS],
     ]
 )
-SCD2_SCHEMA = T.StructType([next(f for f in SCD2_SCHEMA.fields if f.name == c) for c in history.SCD2_COLUMNS])
 
 CURRENT_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),
-        *[next(f for f in spec.SILVER_SCHEMA.fields if f.name == c) for c in spec.ATTRIBUTE_COLUMNS],
+        *[_ATTRIBUTE_FIELDS[c] for c in spec.ATTRIBUTE_COLUMNS],
         T.StructField("first_seen", T.StringType()),
         T.StructField("last_seen", T.StringType()),
         T.StructField("active", T.BooleanType()),

@@ -1,13 +1,18 @@
 """Sinks for streaming jobs that stay correct when a micro-batch is replayed.
 
-`KeyedStateTable` keeps a table with one row per key.  Each micro-batch of
-an update-mode aggregation carries the new values of the keys it changed;
-merging replaces those keys and commits a new version named after the batch
-id.  A batch at or below the last committed id is skipped, so replays after
-a restart change nothing.
-
-`AppendOnceTable` appends rows whose key was never delivered before; each
-batch writes its own partition, replaced as a whole if the batch is replayed.
+Every sink keeps a log partitioned by batch id: a micro-batch writes only its
+own rows into `batch_id=N/`, replacing that folder if the batch is replayed
+after a failure, so each write costs the batch's size, not the table's.
+Readers fold the log:
+
+* `KeyedStateTable` (last write wins): the rows of an update-mode aggregation
+  carry the new value of each key they change; the current table is, per key,
+  the row of the greatest batch id.
+* `AdditiveTable`: each batch adds counts per key; the current table sums them.
+* `AppendOnceTable`: rows whose key was never delivered before are appended.
+
+Folding is one grouped aggregation, combined in every task before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -19,62 +24,84 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapshot_lake.lake import path_exists
-from snapshot_lake.plans.versioned import VersionedTable
 
+BATCH = "batch_id"
 
-def _version(batch_id: int) -> str:
-    return f"{batch_id:012d}"
 
+class _BatchLog:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _log(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.root):
+            return None
+        return self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])).parquet(
+            self.root
+        )
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        (
+            rows.select(*self.schema.fieldNames())
+            .withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(self.root)
+        )
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
 
-class KeyedStateTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], partition_by: Sequence[str] = ()):
-        self.table = VersionedTable(spark, root, schema)
+
+class KeyedStateTable(_BatchLog):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]):
+        super().__init__(spark, root, schema)
         self.keys = list(keys)
-        self.partition_by = list(partition_by)
 
     def merge_batch(self, updates: DataFrame, batch_id: int) -> None:
-        def step(current: DataFrame, _date: str, _last: str | None) -> DataFrame:
-            upd = updates.select(*self.table.schema.fieldNames())
-            cond = [current[k].eqNullSafe(upd[k]) for k in self.keys]
-            kept = current.join(upd.select(*self.keys), cond, "left_anti")
-            return kept.unionByName(upd)
+        """Record the new values of the keys this batch changed."""
+        self._write(updates, batch_id)
+
+    def current(self) -> DataFrame:
+        log = self._log()
+        if log is None:
+            return self._empty()
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        latest = log.groupBy(*self.keys).agg(F.max(F.struct(BATCH, *values)).alias("_v"))
+        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*self.schema.fieldNames())
+
+
+class AdditiveTable(_BatchLog):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], measure: str):
+        super().__init__(spark, root, schema)
+        self.keys = list(keys)
+        self.measure = measure
 
-        self.table.merge(_version(batch_id), step)
+    def add_batch(self, deltas: DataFrame, batch_id: int) -> None:
+        """Record this batch's counts per key."""
+        self._write(deltas, batch_id)
 
     def current(self) -> DataFrame:
-        return self.table.current()
+        log = self._log()
+        if log is None:
+            return self._empty()
+        summed = log.groupBy(*self.keys).agg(F.sum(self.measure).cast("long").alias(self.measure))
+        return summed.select(*self.schema.fieldNames())
 
 
-class AppendOnceTable:
+class AppendOnceTable(_BatchLog):
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
+        super().__init__(spark, root, schema)
         self.key = key
 
-    def _table(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.root):
-            return None
-        return self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])).parquet(self.root)
-
-    def _delivered(self, before: int) -> DataFrame | None:
-        df = self._table()
-        return None if df is None else df.where(F.col("batch_id") < before).select(self.key)
-
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        prior = self._delivered(batch_id)
-        new = rows if prior is None else rows.join(prior, self.key, "left_anti")
-        (
-            new.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.root)
-        )
+        """Append rows whose key no earlier batch delivered."""
+        log = self._log()
+        prior = None if log is None else log.where(F.col(BATCH) < batch_id).select(self.key)
+        self._write(rows if prior is None else rows.join(prior, self.key, "left_anti"), batch_id)
 
     def rows(self) -> DataFrame:
-        df = self._table()
-        if df is None:
-            return self.spark.createDataFrame([], self.schema)
-        return df.drop("batch_id")
+        log = self._log()
+        return self._empty() if log is None else log.drop(BATCH)

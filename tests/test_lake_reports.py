@@ -22,6 +22,7 @@ def test_matches_oracle(spark, data_root, func, sql, tables):
 
 
 def _listing(spark, keys):
+    """A made-up bucket listing holding the given keys."""
     return spark.createDataFrame(
         [(k, "b", 1, None) for k in keys], "object_key string, bucket string, size_bytes long, last_modified timestamp"
     )

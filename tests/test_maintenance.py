@@ -45,6 +45,7 @@ def _union_find(rows):
 
 
 def test_clusters_match_union_find(spark):
+    # Made-up ids, phones and websites for the test.
     rng = random.Random(7)
     rows = []
     for n in range(400):

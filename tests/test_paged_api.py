@@ -5,6 +5,7 @@ from snapshot_lake.sources import paged_api
 
 
 def _serve(folder, pages, extra_empty=8):
+    """Write made-up API pages as files, followed by empty pages."""
     for n, records in enumerate(pages, start=1):
         with open(os.path.join(folder, f"page-{n}.json"), "w", encoding="utf-8") as fh:
             json.dump(records, fh)

@@ -28,6 +28,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure `DataFrame.checkpoint()` has the shared folder to write to."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+    return spark.sparkContext.getCheckpointDir()
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the shared root."""
     return f"{shared_root(spark)}/snapshot_lake/{job}/{uuid.uuid4().hex}"

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapshot_lake.lake import ensure_checkpoint_dir
+
 EARTH_RADIUS_KM = 6371.0088
 
 
@@ -50,6 +52,7 @@ def _neighbour_cells() -> F.Column:
 
 def nearest_neighbours(points: DataFrame, k: int = 3, finest: int = 7) -> DataFrame:
     """(id, rank, neighbor_id, distance_km) for points(id, lat, lon); ids unique."""
+    ensure_checkpoint_dir(points.sparkSession)
     pts = _unit_vector(points.select("id", F.col("lat").cast("double"), F.col("lon").cast("double"))).checkpoint()
     loc = Window.partitionBy("lat", "lon").orderBy("id")
     reps = pts.withColumn("_r", F.row_number().over(loc)).where(F.col("_r") <= k + 1).drop("_r").checkpoint()

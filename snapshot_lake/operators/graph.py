@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapshot_lake.lake import ensure_checkpoint_dir
+
 
 def components(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(id, component) for every id in `memberships(key, id)`; component = least id."""
+    ensure_checkpoint_dir(memberships.sparkSession)
     links = memberships.select("key", "id").distinct().checkpoint()
     labels = links.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
     for _ in range(max_rounds):

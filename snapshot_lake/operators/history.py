@@ -138,34 +138,41 @@ def scd2_versions(silver: DataFrame) -> DataFrame:
     )
 
 
-def scd2_merge(history: DataFrame, snapshot: DataFrame, date: str, last_merged: str | None) -> DataFrame:
-    """Merge one new Silver date into a type 2 history table.
+def scd2_step(open_versions: DataFrame, snapshot: DataFrame, date: str) -> tuple[DataFrame, DataFrame]:
+    """Apply one new Silver date to the open versions of a type 2 history.
 
-    Open versions of ids that are absent or changed on `date` close with
-    valid_to = date; changed and new ids open a version from `date`.  A date
-    at or before `last_merged` was merged already, so the history is returned
-    unchanged.
+    Returns (versions closed on `date`, open versions after `date`).  An open
+    version whose id is absent or changed on `date` closes with valid_to =
+    date; a changed or new id opens a version from `date`.  Closed versions
+    never change again, so only the open ones (one per current id) are read.
     """
-    if last_merged is not None and date <= last_merged:
-        return history
     new = snapshot.where(F.col("id").isNotNull()).select("id", _attrs().alias("n"))
-    open_ = history.where(F.col("valid_to").isNull()).select("id", _attrs().alias("o"), "valid_from")
-    closed = history.where(F.col("valid_to").isNotNull()).select(*SCD2_COLUMNS)
+    open_ = open_versions.select("id", _attrs().alias("o"), "valid_from")
     j = open_.join(new, "id", "full_outer")
     same = F.col("o").isNotNull() & F.col("n").isNotNull() & F.col("o").eqNullSafe(F.col("n"))
-    keep_open = j.where(same).select("id", "valid_from", F.lit(None).cast("string").alias("valid_to"), "o")
-    close = j.where(F.col("o").isNotNull() & ~same).select("id", "valid_from", F.lit(date).alias("valid_to"), "o")
-    opened = j.where(F.col("n").isNotNull() & ~same).select(
-        "id", F.lit(date).alias("valid_from"), F.lit(None).cast("string").alias("valid_to"), F.col("n").alias("o")
-    )
-    touched = keep_open.unionByName(close).unionByName(opened).select(
-        "id",
-        "valid_from",
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-        *[F.col(f"o.{c}").alias(c) for c in spec.ATTRIBUTE_COLUMNS],
-    )
-    return closed.unionByName(touched)
+
+    def rows(df: DataFrame, valid_from, valid_to, attrs: str) -> DataFrame:
+        return df.select(
+            "id",
+            valid_from.alias("valid_from"),
+            valid_to.alias("valid_to"),
+            valid_to.isNull().alias("is_current"),
+            *[F.col(f"{attrs}.{c}").alias(c) for c in spec.ATTRIBUTE_COLUMNS],
+        )
+
+    none = F.lit(None).cast("string")
+    closed = rows(j.where(F.col("o").isNotNull() & ~same), F.col("valid_from"), F.lit(date), "o")
+    kept = rows(j.where(same), F.col("valid_from"), none, "o")
+    opened = rows(j.where(F.col("n").isNotNull() & ~same), F.lit(date), none, "n")
+    return closed, kept.unionByName(opened)
+
+
+def scd2_merge(history: DataFrame, snapshot: DataFrame, date: str, last_merged: str | None) -> DataFrame:
+    """The whole history after merging one new date (unchanged if already merged)."""
+    if last_merged is not None and date <= last_merged:
+        return history
+    closed_now, still_open = scd2_step(history.where(F.col("valid_to").isNull()), snapshot, date)
+    return history.where(F.col("valid_to").isNotNull()).select(*SCD2_COLUMNS).unionByName(closed_now).unionByName(still_open)
 
 
 CURRENT_COLUMNS = ["id", *spec.ATTRIBUTE_COLUMNS, "first_seen", "last_seen", "active"]

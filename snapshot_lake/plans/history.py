@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapshot_lake import spec
-from snapshot_lake.lake import run_folder
+from snapshot_lake.lake import path_exists, run_folder
 from snapshot_lake.operators import history
 from snapshot_lake.operators.aggregate import gold_counts
 from snapshot_lake.operators.clean import silver_history
@@ -90,14 +90,64 @@ CURRENT_SCHEMA = T.StructType(
 )
 
 
-def build_scd2(spark: SparkSession, silver: DataFrame, root: str) -> VersionedTable:
+class Scd2Table:
+    """Type 2 history kept as closed versions plus the open ones.
+
+    Closed versions are appended under valid_to=D/ by the merge of date D and
+    never rewritten; open versions (one per current id) are a versioned table
+    rewritten per merged date.  A merge writes its closed versions first (a
+    rerun overwrites the same folder), then commits the new open versions, so
+    a stop at any point is repaired by running the merge again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.closed_root = f"{root.rstrip('/')}/closed"
+        self.open = VersionedTable(spark, f"{root.rstrip('/')}/open", SCD2_SCHEMA)
+
+    def last_merged(self) -> str | None:
+        return self.open.last_merged()
+
+    def _write_closed(self, closed: DataFrame) -> None:
+        (
+            closed.select(*history.SCD2_COLUMNS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("valid_to")
+            .parquet(self.closed_root)
+        )
+
+    def seed(self, silver: DataFrame, through: str) -> None:
+        """Build the history of all dates up to `through` in one pass."""
+        versions = history.scd2_versions(silver.where(F.col("ingestion_date") <= through)).checkpoint()
+        self._write_closed(versions.where(F.col("valid_to").isNotNull()))
+        self.open.merge(through, lambda cur, d, last: versions.where(F.col("valid_to").isNull()))
+
+    def merge(self, silver: DataFrame, date: str) -> bool:
+        last = self.last_merged()
+        if last is not None and date <= last:
+            return False
+        closed_now, still_open = history.scd2_step(self.open.current(), silver.where(F.col("ingestion_date") == date), date)
+        self._write_closed(closed_now)
+        still_open = still_open.checkpoint()
+        return self.open.merge(date, lambda cur, d, last_: still_open)
+
+    def current(self) -> DataFrame:
+        open_rows = self.open.current().select(*history.SCD2_COLUMNS)
+        if not path_exists(self.spark, self.closed_root):
+            return open_rows
+        closed = self.spark.read.schema(SCD2_SCHEMA).option("basePath", self.closed_root).parquet(self.closed_root)
+        return closed.select(*history.SCD2_COLUMNS).unionByName(open_rows)
+
+
+def build_scd2(spark: SparkSession, silver: DataFrame, root: str) -> Scd2Table:
     """History table: all dates but the newest in one pass, then daily merges."""
-    table = VersionedTable(spark, root, SCD2_SCHEMA)
+    table = Scd2Table(spark, root)
     dates = _dates(silver)
     if len(dates) > 1 and table.last_merged() is None:
-        seed = dates[-2]
-        table.merge(seed, lambda cur, d, last: history.scd2_versions(silver.where(F.col("ingestion_date") <= d)))
-    table.merge_all(dates, lambda cur, d, last: history.scd2_merge(cur, silver.where(F.col("ingestion_date") == d), d, last))
+        table.seed(silver, dates[-2])
+    for d in dates:
+        table.merge(silver, d)
     return table
 
 

@@ -23,3 +23,21 @@ CASES = [
 def test_matches_oracle(spark, data_root, func, sql, tables):
     tables_dir = f"{data_root}/{tables}"
     assert_same(getattr(history, func)(spark, tables_dir), tables_dir, getattr(history, sql))
+
+
+def test_scd2_daily_merges_equal_one_pass(spark, sf001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from snapshot_lake.operators import history as ops
+    from snapshot_lake.operators.clean import silver_history
+    from snapshot_lake.sources.tables import brewery_records
+
+    silver = silver_history(brewery_records(spark, sf001)).where(F.col("ingestion_date") <= "2025-08-07").checkpoint()
+    table = history.Scd2Table(spark, f"{scratch_dir}/scd2")
+    dates = [r[0] for r in silver.select("ingestion_date").distinct().orderBy("ingestion_date").collect()]
+    for d in dates:
+        assert table.merge(silver, d)
+    assert not table.merge(silver, dates[-1])
+    got = sorted(map(tuple, table.current().collect()), key=repr)
+    want = sorted(map(tuple, ops.scd2_versions(silver).select(*ops.SCD2_COLUMNS).collect()), key=repr)
+    assert got == want

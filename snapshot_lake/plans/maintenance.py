@@ -35,18 +35,23 @@ def compact(spark: SparkSession, source_root: str, target_root: str, max_files:
 
 
 def publish(spark: SparkSession, view: str, location: str) -> None:
-    """Point a catalog view at a table location in one catalog update."""
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}`"
-    )
+    """Point a session view at a Silver location in one catalog update.
+
+    Readers resolve the view when their query starts, so each sees either the
+    old or the new files of every partition, never both.
+    """
+    layers.read_silver(spark, location).createOrReplaceTempView(view)
 
 
 def run_silver_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lake's Silver rewritten with one file per partition, read back."""
+    """The lake's Silver rewritten with one file per partition and published."""
     source = lake_tables(spark, tables_dir)["silver"]
     target = run_folder(spark, "silver_compacted")
+    view = f"silver_{target.rsplit('/', 1)[-1][:12]}"
+    publish(spark, view, source)
     compact(spark, source, target, max_files=1)
-    return layers.read_silver(spark, target)
+    publish(spark, view, target)
+    return spark.table(view).select(*spec.SILVER_COLUMNS)
 
 
 def run_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapshot_lake import spec
 from snapshot_lake.operators import analytics
 from snapshot_lake.operators.clean import silver_history
-from snapshot_lake.plans.daily import SNAPSHOT_DATE, _clean_sql, gold_of, silver_of
+from snapshot_lake.plans.daily import SNAPSHOT_DATE, cleaning_sql, gold_of, silver_of
 from snapshot_lake.sources.tables import brewery_records
 
 SAMPLE_SEED = 42
@@ -61,7 +61,7 @@ _ISO = "regexp_full_match(run_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"
 _SILVER_ALL = f"""(
 SELECT id, name, brewery_type, street, city, postal_code, longitude, latitude, phone, website_url,
        run_date AS ingestion_date, nullif(country, '') AS country, nullif(state, '') AS state
-FROM ({_clean_sql(_ISO, snapshot_col='run_date')}))"""
+FROM ({cleaning_sql(_ISO, snapshot_col='run_date')}))"""
 
 _SILVER_D = f"(SELECT * FROM {_SILVER_ALL} WHERE ingestion_date = '{SNAPSHOT_DATE}')"
 

@@ -101,7 +101,7 @@ def run_gold_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB statements over the input tables that state what the queries above
 # return; the tests compare each query with its statement.
 
-def _clean_sql(where: str, with_version: bool = True, snapshot_col: str = "") -> str:
+def cleaning_sql(where: str, with_version: bool = True, snapshot_col: str = "") -> str:
     decimal = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
     coord = (
         "CASE WHEN regexp_full_match(trim({c}, ' '), " + decimal + ") "
@@ -131,9 +131,9 @@ FROM (
 ) WHERE rn = 1"""
 
 
-SILVER_TRANSFORM_SQL = _clean_sql(f"run_date = '{SNAPSHOT_DATE}'")
+SILVER_TRANSFORM_SQL = cleaning_sql(f"run_date = '{SNAPSHOT_DATE}'")
 
-DEDUP_BY_NAME_SQL = _clean_sql(f"run_date = '{SNAPSHOT_DATE}'", with_version=False)
+DEDUP_BY_NAME_SQL = cleaning_sql(f"run_date = '{SNAPSHOT_DATE}'", with_version=False)
 
 SILVER_OF_DATE_SQL = f"""
 SELECT id, name, brewery_type, street, city, postal_code, longitude, latitude, phone, website_url,

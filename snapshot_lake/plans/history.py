@@ -14,7 +14,7 @@ from snapshot_lake.operators import history
 from snapshot_lake.operators.aggregate import gold_counts
 from snapshot_lake.operators.clean import silver_history
 from snapshot_lake.plans import jobs, layers
-from snapshot_lake.plans.daily import _clean_sql
+from snapshot_lake.plans.daily import cleaning_sql
 from snapshot_lake.plans.lake_tables import adopt, lake_tables
 from snapshot_lake.plans.versioned import VersionedTable
 from snapshot_lake.sources import catalog
@@ -224,7 +224,7 @@ def _differs(a: str, b: str) -> str:
 SILVER_BACKFILL_SQL = f"""
 SELECT id, name, brewery_type, street, city, postal_code, longitude, latitude, phone, website_url,
        run_date AS ingestion_date, nullif(country, '') AS country, nullif(state, '') AS state
-FROM ({_clean_sql(_ISO, snapshot_col='run_date')})"""
+FROM ({cleaning_sql(_ISO, snapshot_col='run_date')})"""
 
 GOLD_BACKFILL_SQL = f"""
 SELECT brewery_type, CAST(count(*) AS BIGINT) AS breweries_count, ingestion_date, country, state

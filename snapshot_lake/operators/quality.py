@@ -46,28 +46,17 @@ def quality_report(records: DataFrame) -> DataFrame:
     def rows_where(cond: F.Column) -> F.Column:
         return F.sum(F.when(cond, n).otherwise(0)).cast("long")
 
-    counts = copies.groupBy("run_date").agg(
+    return copies.groupBy("run_date").agg(
         F.sum(n).cast("long").alias("rows"),
         rows_where(_blank("id")).alias("missing_ids"),
         rows_where(F.col("id").isNotNull() & (F.col("id") != trim_spaces("id"))).alias("padded_ids"),
+        F.count_distinct(F.when(~_blank("id"), trim_spaces("id"))).alias("distinct_ids"),
         (F.sum(n) - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
         rows_where(_bad_number("longitude") | _bad_number("latitude")).alias("bad_coordinates"),
         rows_where(_out_of_range()).alias("out_of_range"),
         rows_where(F.col("country").isNull() | F.col("state").isNull()).alias("unknown_place"),
         rows_where(F.col("updated_at").isNull()).alias("missing_updated_at"),
     )
-    ids = (
-        copies.where(~_blank("id"))
-        .select("run_date", trim_spaces("id").alias("tid"))
-        .distinct()
-        .groupBy("run_date")
-        .agg(F.count(F.lit(1)).alias("distinct_ids"))
-    )
-    return counts.join(ids, "run_date", "left").select(
-        "run_date", "rows", "missing_ids", "padded_ids",
-        F.coalesce("distinct_ids", F.lit(0)).cast("long").alias("distinct_ids"),
-        "repeated_rows", "bad_coordinates", "out_of_range", "unknown_place", "missing_updated_at",
-    )
 
 
 def with_reasons(records: DataFrame) -> DataFrame:
@@ -128,18 +117,10 @@ def id_skew(records: DataFrame, k: int = 20) -> DataFrame:
 def completeness(records: DataFrame, threshold: float = 0.2) -> DataFrame:
     """Per run date: rows, pages, distinct ids and the change from the previous date."""
     dated = records.where(is_iso_date("run_date"))
-    counts = dated.groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("page").alias("pages")
-    )
-    ids = (
-        dated.where(~_blank("id"))
-        .select("run_date", trim_spaces("id").alias("tid"))
-        .distinct()
-        .groupBy("run_date")
-        .agg(F.count(F.lit(1)).alias("distinct_ids"))
-    )
-    per_date = counts.join(ids, "run_date", "left").withColumn(
-        "distinct_ids", F.coalesce("distinct_ids", F.lit(0)).cast("long")
+    per_date = dated.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("page").alias("pages"),
+        F.count_distinct(F.when(~_blank("id"), trim_spaces("id"))).alias("distinct_ids"),
     )
     # One row per run date, so this window sees a table of dates only.
     w = Window.orderBy("run_date")

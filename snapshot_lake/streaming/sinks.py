@@ -12,7 +12,8 @@ Readers fold the log:
 * `AppendOnceTable`: rows whose key was never delivered before are appended.
 
 Folding is one grouped aggregation, combined in every task before the
-shuffle.
+shuffle.  `compact()` folds the log up to its newest batch into a versioned
+snapshot; readers then fold only the snapshot and the batches after it.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapshot_lake.lake import path_exists
+from snapshot_lake.plans.versioned import VersionedTable
 
 BATCH = "batch_id"
 
@@ -55,7 +57,49 @@ class _BatchLog:
         return self.spark.createDataFrame([], self.schema)
 
 
-class KeyedStateTable(_BatchLog):
+class _FoldedLog(_BatchLog):
+    """A batch log with a compacted snapshot of its older batches."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        super().__init__(spark, root, schema)
+        self.snapshot = VersionedTable(spark, f"{self.root}_folded", schema)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def _pending(self, after: int | None) -> DataFrame | None:
+        log = self._log()
+        if log is None:
+            return None
+        return log if after is None else log.where(F.col(BATCH) > after)
+
+    def current(self) -> DataFrame:
+        done = self.snapshot.last_merged()
+        after = None if done is None else int(done)
+        pending = self._pending(after)
+        base = None if done is None else self.snapshot.current().withColumn(BATCH, F.lit(after).cast("long"))
+        if pending is None and base is None:
+            return self._empty()
+        rows = base if pending is None else (pending if base is None else base.unionByName(pending))
+        return self._fold(rows)
+
+    def compact(self) -> int | None:
+        """Fold every logged batch into a new snapshot version; returns the last batch folded."""
+        log = self._log()
+        if log is None:
+            return None
+        last = log.agg(F.max(BATCH)).first()[0]
+        if last is None:
+            return None
+        done = self.snapshot.last_merged()
+        if done is not None and int(done) >= last:
+            return last
+        folded = self.current().checkpoint()
+        self.snapshot.merge(f"{last:012d}", lambda cur, v, prev: folded)
+        return last
+
+
+class KeyedStateTable(_FoldedLog):
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]):
         super().__init__(spark, root, schema)
         self.keys = list(keys)
@@ -64,16 +108,13 @@ class KeyedStateTable(_BatchLog):
         """Record the new values of the keys this batch changed."""
         self._write(updates, batch_id)
 
-    def current(self) -> DataFrame:
-        log = self._log()
-        if log is None:
-            return self._empty()
+    def _fold(self, rows: DataFrame) -> DataFrame:
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = log.groupBy(*self.keys).agg(F.max(F.struct(BATCH, *values)).alias("_v"))
+        latest = rows.groupBy(*self.keys).agg(F.max(F.struct(BATCH, *values)).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*self.schema.fieldNames())
 
 
-class AdditiveTable(_BatchLog):
+class AdditiveTable(_FoldedLog):
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], measure: str):
         super().__init__(spark, root, schema)
         self.keys = list(keys)
@@ -83,11 +124,8 @@ class AdditiveTable(_BatchLog):
         """Record this batch's counts per key."""
         self._write(deltas, batch_id)
 
-    def current(self) -> DataFrame:
-        log = self._log()
-        if log is None:
-            return self._empty()
-        summed = log.groupBy(*self.keys).agg(F.sum(self.measure).cast("long").alias(self.measure))
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        summed = rows.groupBy(*self.keys).agg(F.sum(self.measure).cast("long").alias(self.measure))
         return summed.select(*self.schema.fieldNames())
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snapshot_lake import spec
 from snapshot_lake.sources.listing import latest_complete_run_date, latest_in_listing
-from snapshot_lake.sources.tables import object_listing
+from snapshot_lake.sources.tables import landed_pages, object_listing
 
 TARGET_FILE_BYTES = 134_217_728
 
@@ -162,3 +162,50 @@ def run_silver_partition_audit(spark: SparkSession, tables_dir: str) -> DataFram
     from snapshot_lake.plans.lake_tables import lake_tables
 
     return partition_files(spark, lake_tables(spark, tables_dir)["silver"])
+
+
+def listing_vs_landing(listing: DataFrame, pages: DataFrame, bucket: str, dataset: str) -> DataFrame:
+    """Per run date: pages in the bucket listing, pages landed, and pages only in one of them."""
+    pattern = "^" + re.escape(dataset) + r"/run_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/page=([0-9]+)/[^/]+$"
+    key = F.col("object_key")
+    listed = (
+        listing.where((F.col("bucket") == F.lit(bucket)) & key.rlike(pattern))
+        .select(F.regexp_extract(key, pattern, 1).alias("run_date"), F.regexp_extract(key, pattern, 2).cast("int").alias("page"))
+        .distinct()
+        .withColumn("in_listing", F.lit(True))
+    )
+    landed = (
+        pages.where(F.col("run_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
+        .select("run_date", "page")
+        .distinct()
+        .withColumn("in_landing", F.lit(True))
+    )
+    both = listed.join(landed, ["run_date", "page"], "full_outer")
+    return both.groupBy("run_date").agg(
+        F.count(F.col("in_listing")).alias("listed_pages"),
+        F.count(F.col("in_landing")).alias("landed_pages"),
+        F.count(F.when(F.col("in_landing").isNull(), True)).alias("only_listed"),
+        F.count(F.when(F.col("in_listing").isNull(), True)).alias("only_landed"),
+    )
+
+
+def run_listing_vs_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze page objects in the lake listing against the landed pages, per run date."""
+    return listing_vs_landing(object_listing(spark, tables_dir), landed_pages(spark, tables_dir), spec.BRONZE_BUCKET, spec.DATASET)
+
+
+LISTING_VS_LANDING_SQL = f"""
+WITH l AS (
+  SELECT DISTINCT regexp_extract(object_key, '^{spec.DATASET}/run_date=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/page=([0-9]+)/[^/]+$', 1) AS run_date,
+         CAST(regexp_extract(object_key, '^{spec.DATASET}/run_date=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/page=([0-9]+)/[^/]+$', 2) AS INTEGER) AS page
+  FROM object_listing
+  WHERE bucket = '{spec.BRONZE_BUCKET}'
+    AND regexp_matches(object_key, '^{spec.DATASET}/run_date=[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}/page=[0-9]+/[^/]+$')
+), p AS (
+  SELECT DISTINCT run_date, page FROM landed_pages
+  WHERE regexp_full_match(run_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+)
+SELECT coalesce(l.run_date, p.run_date) AS run_date, count(l.page) AS listed_pages, count(p.page) AS landed_pages,
+       count(*) FILTER (WHERE p.page IS NULL) AS only_listed, count(*) FILTER (WHERE l.page IS NULL) AS only_landed
+FROM l FULL OUTER JOIN p ON l.run_date = p.run_date AND l.page = p.page
+GROUP BY 1"""

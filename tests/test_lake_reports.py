@@ -11,6 +11,7 @@ CASES = [
     ("run_latest_complete_snapshot", "LATEST_COMPLETE_SNAPSHOT_SQL"),
     ("run_lake_inventory", "LAKE_INVENTORY_SQL"),
     ("run_small_files_report", "SMALL_FILES_REPORT_SQL"),
+    ("run_listing_vs_landing", "LISTING_VS_LANDING_SQL"),
 ]
 
 

@@ -41,3 +41,20 @@ def test_scd2_daily_merges_equal_one_pass(spark, sf001, scratch_dir):
     got = sorted(map(tuple, table.current().collect()), key=repr)
     want = sorted(map(tuple, ops.scd2_versions(silver).select(*ops.SCD2_COLUMNS).collect()), key=repr)
     assert got == want
+
+
+def test_current_table_resumes_after_a_stop(spark, sf001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from snapshot_lake.operators import history as ops
+    from snapshot_lake.operators.clean import silver_history
+    from snapshot_lake.sources.tables import brewery_records
+
+    silver = silver_history(brewery_records(spark, sf001)).where(F.col("ingestion_date") <= "2025-08-08").checkpoint()
+    root = f"{scratch_dir}/current"
+    history.build_current(spark, silver.where(F.col("ingestion_date") <= "2025-08-05"), root)
+    table = history.build_current(spark, silver, root)
+    assert table.last_merged() == "2025-08-08"
+    got = sorted(map(tuple, table.current().select(*ops.CURRENT_COLUMNS).collect()), key=repr)
+    want = sorted(map(tuple, ops.current_rows(silver).select(*ops.CURRENT_COLUMNS).collect()), key=repr)
+    assert got == want

@@ -58,3 +58,14 @@ def test_current_table_resumes_after_a_stop(spark, sf001, scratch_dir):
     got = sorted(map(tuple, table.current().select(*ops.CURRENT_COLUMNS).collect()), key=repr)
     want = sorted(map(tuple, ops.current_rows(silver).select(*ops.CURRENT_COLUMNS).collect()), key=repr)
     assert got == want
+
+
+def test_catalog_rejects_other_formats(spark, scratch_dir):
+    import pytest
+
+    from snapshot_lake.sources import catalog
+
+    for fmt in ("csv", "json", "orc"):
+        with pytest.raises(ValueError, match="parquet"):
+            catalog.register_gold(spark, f"{scratch_dir}/gold", fmt=fmt, table="rejected_format")
+    assert not spark.catalog.tableExists("db_gold.rejected_format")

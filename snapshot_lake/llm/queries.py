@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshot_lake.llm import bpe, exact_dedup, language, mixing, quality, simhash
+from snapshot_lake.lake import run_folder
+from snapshot_lake.llm import bpe, exact_dedup, language, lines, mixing, quality, secrets, simhash, vectors, warc
 from snapshot_lake.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -85,3 +86,45 @@ def run_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     machine = quality.fit(docs, labels, "quality", metadata=("n_chars",))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.score(machine, metadata=("n_chars",)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def run_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its number of near ones and the least that links connect it to."""
+    return vectors.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def run_page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its record in newly written WARC archives describes it."""
+    folder = run_folder(spark, "archives")
+    warc.register(spark)
+    warc.to_records(read_table(spark, tables_dir, "pages")).write.format("warc").mode("append").save(folder)
+    number = "^<urn:page:(-?[0-9]+)>$"
+    return spark.read.format("warc").schema(warc.SCHEMA).load(folder).select(
+        F.regexp_extract("record_id", number, 1).cast("long").alias("page_id"),
+        F.coalesce(F.octet_length("payload"), "payload_length").cast("long").alias("payload_bytes"),
+        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
+        "record_type",
+        F.regexp_extract("refers_to", number, 1).cast("long").alias("refers_to"),
+    )
+
+
+def run_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of every document with the first line that it repeats, exactly or nearly."""
+    return lines.repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def run_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+    kinds = F.array(*(F.lit(kind) for kind in secrets.KINDS))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == secrets.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])), ",")
+
+    base = F.filter("secrets", lambda s: s["kind"] < secrets.KINDS.index("random"))
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans")
+    )

@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = np.int32(2**31 - 1)
 #: Distinct pieces a task remembers before it starts afresh; bounds memory, not results.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 #: Characters of text that are split and encoded at once.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
+MATRIX_CELLS = 500_000
 LONG_PIECE = 256
 
 
@@ -212,7 +213,7 @@ class Encoder:
         for b in np.unique(bucket[bucket >= 0]):
             rows = np.flatnonzero(bucket == b)
             width = int(lengths[rows].max())
-            step = max(1, 4_000_000 // width)
+            step = max(1, MATRIX_CELLS // width)
             for part in (rows[i : i + step] for i in range(0, len(rows), step)):
                 at = np.arange(width)[:, None]
                 ids = self.single[data[np.minimum(offsets[part] + at, len(data) - 1)]]

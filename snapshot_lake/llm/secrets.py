@@ -102,16 +102,22 @@ def scan(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, fl
 SCANNED = "struct<known array<struct<start int, kind int, end int>>, others array<struct<start int, end int, p double>>>"
 
 
-@F.arrow_udf(SCANNED)
-def scanned(texts: pa.Array) -> pa.Array:
+def scanned(text: Column) -> Column:
+    """What `scan` finds in a text column."""
     known = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
     others = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("p", pa.float64())]))
-    found = [scan(text.as_py() or "") for text in texts]
-    named = [
-        {"known": [dict(zip(("start", "kind", "end"), s, strict=True)) for s in k], "others": [dict(zip(("start", "end", "p"), s, strict=True)) for s in o]}
-        for k, o in found
-    ]
-    return pa.array(named, pa.struct([("known", known), ("others", others)]))
+
+    @F.arrow_udf(SCANNED)
+    def spans(texts: pa.Array) -> pa.Array:
+        found = [scan(text.as_py() or "") for text in texts]
+        return pa.StructArray.from_arrays([_structs([k for k, _ in found], known), _structs([o for _, o in found], others)], ["known", "others"])
+
+    return spans(text)
+
+
+def _structs(rows: list[list[tuple]], kind: pa.ListType) -> pa.Array:
+    names = [field.name for field in kind.value_type]
+    return pa.array([[dict(zip(names, row, strict=True)) for row in found] for found in rows], kind)
 
 
 def length_class(length: Column) -> Column:

@@ -34,6 +34,7 @@ from pyspark.sql.datasource import (
     Filter,
     In,
     InputPartition,
+    IsNotNull,
     WriterCommitMessage,
 )
 from pyspark.sql.types import StructType
@@ -73,8 +74,8 @@ def read_headers(file: io.BufferedIOBase) -> dict[str, str]:
     return fields
 
 
-def read_records(file: io.BufferedIOBase, wanted: dict[str, set], with_payload: bool) -> Iterator[dict]:
-    """Records whose header columns hold one of the wanted values; others are passed over."""
+def read_records(file: io.BufferedIOBase, wanted: dict[str, set], present: set[str], with_payload: bool) -> Iterator[dict]:
+    """Records whose header columns hold one of the wanted values, or any where `present` says so; others are passed over."""
     while start := file.readline():
         if not start.startswith(b"WARC/"):
             if start.strip():
@@ -84,7 +85,7 @@ def read_records(file: io.BufferedIOBase, wanted: dict[str, set], with_payload:
         left = int(fields["content-length"])
         row = {name: fields.get(header.lower()) for name, header in HEADERS.items()}
         row |= {"payload_length": None, "payload": None}
-        if all(row[name] in values for name, values in wanted.items()):
+        if all(row[name] in values for name, values in wanted.items()) and all(row[name] is not None for name in present):
             if "application/http" in fields.get("content-type", ""):
                 before = file.tell()
                 file.readline()
@@ -110,16 +111,20 @@ class ArchiveFile(InputPartition):
 
 class WarcReader(DataSourceReader):
     def __init__(self, folder: str, schema: StructType):
-        self.folder, self.schema, self.wanted = folder, schema, {}
+        self.folder, self.schema = folder, schema
+        self.wanted: dict[str, set] = {}
+        self.present: set[str] = set()
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
         for f in filters:
-            name = f.attribute[0] if isinstance(f, EqualTo | In) else None
-            if name in HEADERS and len(f.attribute) == 1:
+            name = f.attribute[0] if isinstance(f, EqualTo | In | IsNotNull) else None
+            if name not in HEADERS:
+                yield f
+            elif isinstance(f, IsNotNull):
+                self.present.add(name)
+            else:
                 values = {f.value} if isinstance(f, EqualTo) else set(f.value)
                 self.wanted[name] = self.wanted.get(name, values) & values
-            else:
-                yield f
 
     def partitions(self) -> list[ArchiveFile]:
         files, path = opened(self.folder)
@@ -133,7 +138,7 @@ class WarcReader(DataSourceReader):
         rows, held = [], 0
         with opened(self.folder)[0].open_input_file(partition.path) as raw:
             file = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else io.BufferedReader(raw, 1 << 20)
-            for row in read_records(file, self.wanted, "payload" in schema.names):
+            for row in read_records(file, self.wanted, self.present, "payload" in schema.names):
                 rows.append(row)
                 held += 500 + len(row["payload"] or b"")
                 if held > BATCH_BYTES:

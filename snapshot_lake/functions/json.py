@@ -4,32 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from snapshot_lake import spec
 
-PAGE_SCHEMA = T.ArrayType(spec.BRONZE_SCHEMA)
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A bare number after a key, with all that lies before it since the last match.
+NUMBER_VALUE = (
+    r'\G((?:[^"]++|"(?:[^"\\]++|\\.)*+"(?!\s*:\s*-?[0-9]))*+"(?:[^"\\]++|\\.)*+"\s*:\s*)(-?[0-9][0-9.eE+-]*+)'
+)
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _whole_array(body: Column, element: str) -> Column:
+    """The text parsed as one JSON array, or NULL when it holds anything else or more.
+
+    The array is read as a field with another one after it, which is only
+    reached when the array is complete and nothing follows it.
+    """
+    wrapped = F.concat(F.lit('{"page":'), body, F.lit(',"whole":true}'))
+    parsed = F.from_json(wrapped, f"page array<{element}>, whole boolean", STRICT)
+    return F.when(body.rlike(r"^\s*\[") & parsed["whole"], parsed["page"])
+
+
 def page_elements(body: Column | str) -> Column:
     """The page's array of Bronze records with all-text fields, or NULL.
 
     A field holding a number keeps its JSON literal as text; JSON null and an
     absent field are NULL; unknown fields are dropped.  A body that is not a
-    JSON array (truncated, an object, junk) gives NULL.
+    JSON array (truncated, an object, junk, an array with text after it) gives NULL.
     """
-    b = _col(body)
-    return F.when(b.rlike(r"^\s*\["), F.from_json(b, PAGE_SCHEMA))
+    return _whole_array(F.regexp_replace(_col(body), NUMBER_VALUE, '$1"$2"'), spec.BRONZE_SCHEMA.simpleString())
 
 
 def page_element_values(body: Column | str) -> Column:
     """The page's elements as maps from field name to JSON value (VARIANT), or NULL."""
-    b = _col(body)
-    return F.when(b.rlike(r"^\s*\["), F.from_json(b, "array<map<string,variant>>"))
+    return _whole_array(_col(body), "map<string,variant>")
 
 
 def json_kind(value: Column | str) -> Column:

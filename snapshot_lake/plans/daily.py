@@ -2,8 +2,8 @@
 
 Functions named `run_*` take a session and the folder holding the lake's input
 tables and return a DataFrame; jobs that write use a fresh folder under the
-cluster's shared root.  Queries that only read "Silver of D" derive it from the
-Bronze records in the same plan, exactly as the Silver table stores it.
+cluster's shared root.  Queries that only read "Silver of D" read the written
+table of that date, which the first of them builds.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from snapshot_lake import spec
 from snapshot_lake.lake import run_folder
-from snapshot_lake.operators.aggregate import gold_counts
-from snapshot_lake.operators.clean import dedup_by_name, silver_rows, silver_transform
+from snapshot_lake.operators.clean import dedup_by_name, silver_transform
 from snapshot_lake.plans import jobs, layers, queries
+from snapshot_lake.plans.lake_tables import table_of_date
 from snapshot_lake.sources.tables import brewery_records
 
 SNAPSHOT_DATE = "2025-08-16"
@@ -25,11 +25,13 @@ LISTED_STATES = ["California", "Texas", "New York", "Florida", "Colorado"]
 
 
 def silver_of(spark: SparkSession, tables_dir: str, ingestion_date: str = SNAPSHOT_DATE) -> DataFrame:
-    return silver_rows(brewery_records(spark, tables_dir), ingestion_date)
+    """Silver of one date from the written table, so that filters on place read only their partitions."""
+    return layers.read_silver(spark, table_of_date(spark, tables_dir, "silver", ingestion_date), ingestion_date)
 
 
 def gold_of(spark: SparkSession, tables_dir: str, ingestion_date: str = SNAPSHOT_DATE) -> DataFrame:
-    return gold_counts(silver_of(spark, tables_dir, ingestion_date))
+    """Gold of one date from the written table."""
+    return layers.read_gold(spark, table_of_date(spark, tables_dir, "gold", ingestion_date), ingestion_date)
 
 
 def run_silver_transform(spark: SparkSession, tables_dir: str, ingestion_date: str = SNAPSHOT_DATE) -> DataFrame:

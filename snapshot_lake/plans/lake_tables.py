@@ -46,6 +46,24 @@ def adopt(spark: SparkSession, tables_dir: str, layer: str, root: str) -> None:
             built.pop("gold", None)
 
 
+def table_of_date(spark: SparkSession, tables_dir: str, layer: str, date: str) -> str:
+    """Root of a written Silver or Gold table that holds `date`; builds that date alone if there is none."""
+    key = _key(spark, tables_dir)
+    with _LOCK:
+        if layer in _BUILT.get(key, {}):
+            return _BUILT[key][layer]
+        built = _BUILT.setdefault((*key, date), {})
+        if "silver" not in built:
+            root = f"{run_folder(spark, 'served')}/silver"
+            jobs.bronze_to_silver(spark, brewery_records(spark, tables_dir), root, date)
+            built["silver"] = root
+        if layer == "gold" and "gold" not in built:
+            root = f"{run_folder(spark, 'served')}/gold"
+            jobs.silver_to_gold(spark, built["silver"], root, date)
+            built["gold"] = root
+        return built[layer]
+
+
 def lake_tables(spark: SparkSession, tables_dir: str, layers: tuple[str, ...] = ("silver",)) -> dict[str, str]:
     """Roots of the Silver (and on request Gold) tables built from `tables_dir`."""
     key = _key(spark, tables_dir)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snapshot_lake import spec
+from snapshot_lake.lake import path_exists
 
 TABLE_FORMATS = ("parquet", "delta")
 
@@ -27,7 +28,6 @@ def check_format(fmt: str) -> str:
 
 
 ROWS_PER_FILE = 2_000_000
-MAX_BROADCAST_PARTITIONS = 200_000
 
 
 def file_buckets(weights: DataFrame, keys: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -47,13 +47,11 @@ def _spread(df: DataFrame, keys: Sequence[str], buckets: DataFrame | None, tasks
     A partition expected to hold more than one file's worth of rows is cut
     into that many hash buckets of its rows, so a hot partition (a third of
     all rows, say) is written by many tasks instead of one.  The bucket table
-    has one row per partition; it is broadcast only below a checked size.
+    has one row per partition, and Spark chooses the join by its size.
     """
     if buckets is None:
         return df.repartition(tasks, *keys)
-    n = buckets.count()
-    side = F.broadcast(buckets) if n <= MAX_BROADCAST_PARTITIONS else buckets
-    renamed = side.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "_buckets")
+    renamed = buckets.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "_buckets")
     joined = df.join(renamed, [df[k].eqNullSafe(renamed[f"_b_{k}"]) for k in keys], "left")
     salt = F.pmod(F.xxhash64(*df.columns), F.coalesce(F.col("_buckets"), F.lit(1)))
     return joined.repartition(tasks, *keys, salt).select(*df.columns)
@@ -100,9 +98,15 @@ def write_gold(df: DataFrame, root: str, fmt: str = "parquet", replace: str = "p
     return write_partitioned(df.select(*spec.GOLD_COLUMNS), root, fmt=fmt, replace=replace, name="gold")
 
 
+def _date_folder(spark: SparkSession, root: str, ingestion_date: str | None) -> str:
+    """The folder to list for one date, so that no other date's files are; the root if there is none."""
+    folder = f"{root.rstrip('/')}/ingestion_date={ingestion_date}"
+    return folder if ingestion_date is not None and path_exists(spark, folder) else root
+
+
 def read_silver(spark: SparkSession, root: str, ingestion_date: str | None = None) -> DataFrame:
     """Scan Silver with its declared schema; partition values stay text."""
-    df = spark.read.schema(spec.SILVER_SCHEMA).option("basePath", root).parquet(root)
+    df = spark.read.schema(spec.SILVER_SCHEMA).option("basePath", root).parquet(_date_folder(spark, root, ingestion_date))
     if ingestion_date is not None:
         df = df.where(F.col("ingestion_date") == F.lit(str(ingestion_date)))
     return df.select(*spec.SILVER_COLUMNS)
@@ -113,7 +117,7 @@ def read_gold(spark: SparkSession, root: str, ingestion_date: str | None = None,
     reader = spark.read.format(fmt)
     if fmt == "parquet":
         reader = reader.schema(spec.GOLD_SCHEMA).option("basePath", root)
-    df = reader.load(root)
+    df = reader.load(_date_folder(spark, root, ingestion_date) if fmt == "parquet" else root)
     if ingestion_date is not None:
         df = df.where(F.col("ingestion_date") == F.lit(str(ingestion_date)))
     return df.select(*spec.GOLD_COLUMNS)

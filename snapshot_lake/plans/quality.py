@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapshot_lake import spec
 from snapshot_lake.lake import run_folder
 from snapshot_lake.operators import quality
+from snapshot_lake.plans import jobs
 from snapshot_lake.sources.tables import brewery_records
 
 
@@ -22,10 +23,11 @@ def run_bronze_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined rows written to the quarantine table and read back."""
-    root = run_folder(spark, "quarantine")
-    write_quarantine(brewery_records(spark, tables_dir), root)
-    back = spark.read.parquet(root)
+    """Quarantined rows written to the quarantine table and read back; the rows fit for Silver are cleaned into it."""
+    root, records = run_folder(spark, "quarantine"), brewery_records(spark, tables_dir)
+    fit = write_quarantine(records, f"{root}/rejected")
+    jobs.bronze_to_silver(spark, fit, f"{root}/silver")
+    back = spark.read.schema(quality.split_records(records)[1].schema).parquet(f"{root}/rejected")
     return back.select(
         "run_date", "page", "landed_at", "id", "name", "country", "longitude", "latitude", "updated_at", "reasons"
     )

@@ -54,14 +54,19 @@ def full_refresh(spark: SparkSession, pages: DataFrame, base: str, run_date: str
     day = pages.where(F.col("run_date") == F.lit(d))
     stage("land", lambda: bronze.write_pages(day, paths["bronze"]))
     stage("manifest", lambda: bronze.write_manifests(bronze.manifest(day), paths["manifests"]))
-    manifest_row = bronze.read_manifests(spark, paths["manifests"]).where(F.col("run_date") == d).first()
-    report.rows["bronze_pages"] = int(manifest_row["pages"])
-    report.rows["bronze_records"] = int(manifest_row["records"])
+
+    def landed():
+        row = bronze.read_manifests(spark, paths["manifests"]).where(F.col("run_date") == d).first()
+        if row is None:
+            raise ValueError(f"no pages of {d}")
+        return {"bronze_pages": int(row["pages"]), "bronze_records": int(row["records"])}
+
+    report.rows |= stage("manifest", landed)
 
     def silver():
         records = bronze.page_records(bronze.read_pages(spark, paths["bronze"], d), keep=())
         rows = as_stored(stamp(silver_transform(records.select(*spec.BRONZE_FIELDS)), d))
-        return layers.write_silver(rows, paths["silver"])
+        return layers.write_silver(rows, paths["silver"], buckets=layers.file_buckets(rows, spec.PARTITION_KEYS))
 
     report.rows["silver"] = stage("silver", silver)
     report.rows["gold"] = stage("gold", lambda: jobs.silver_to_gold(spark, paths["silver"], paths["gold"], d).rows_written)

@@ -20,17 +20,13 @@ WHERE ingestion_date = :d
 ORDER BY breweries_count DESC, country ASC NULLS LAST, state ASC NULLS LAST, brewery_type ASC NULLS LAST
 LIMIT 20"""
 
-# The listed states are an inline relation joined to Gold; DISTINCT keeps a
-# state listed twice from counting twice.
+# The states are bound as an array; one that is listed twice counts once.
 TOP_STATES = """
-WITH states AS (
-  SELECT DISTINCT state FROM VALUES ('California'), ('Texas'), ('New York'), ('Florida'), ('Colorado') AS t(state)
-)
-SELECT g.state, CAST(SUM(g.breweries_count) AS BIGINT) AS total_breweries
-FROM {gold} g JOIN states s ON s.state = g.state
-WHERE g.ingestion_date = :d AND g.country = :country
-GROUP BY g.state
-ORDER BY total_breweries DESC, g.state ASC
+SELECT state, CAST(sum(breweries_count) AS BIGINT) AS total_breweries
+FROM {gold} JOIN (SELECT explode(array_distinct(:states)) AS state) USING (state)
+WHERE ingestion_date = :d AND country = :country
+GROUP BY state
+ORDER BY total_breweries DESC, state
 LIMIT 10"""
 
 TOP_CITIES = """

@@ -23,7 +23,7 @@ from snapshot_lake.operators.clean import (
     trim_strings,
 )
 from snapshot_lake.plans import jobs, layers, refresh, sql_queries
-from snapshot_lake.plans.daily import COUNTRY, SNAPSHOT_DATE
+from snapshot_lake.plans.daily import COUNTRY, LISTED_STATES, SNAPSHOT_DATE
 from snapshot_lake.plans.events import alert_messages, failed_runs
 from snapshot_lake.sources import bronze, catalog
 from snapshot_lake.sources.events import read_run_events
@@ -116,7 +116,7 @@ def run_gold_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_state_list_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Totals of the listed states through SQL: an inline list joined to catalog Gold."""
+    """Totals of the listed states through SQL: a bound list joined to catalog Gold."""
     base = run_folder(spark, "state_list_join")
     silver_root, gold_root = f"{base}/silver", f"{base}/gold"
     jobs.bronze_to_silver(spark, brewery_records(spark, tables_dir), silver_root, SNAPSHOT_DATE)
@@ -124,7 +124,7 @@ def run_state_list_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     tag = base.rsplit("/", 1)[-1][:12]
     silver = catalog.register_silver(spark, silver_root, table=f"open_breweries_{tag}")
     gold = catalog.register_gold(spark, gold_root, table=f"open_breweries_agg_{tag}")
-    return sql_queries.run_sql(spark, sql_queries.TOP_STATES, silver, gold, d=SNAPSHOT_DATE, country=COUNTRY)
+    return sql_queries.run_sql(spark, sql_queries.TOP_STATES, silver, gold, d=SNAPSHOT_DATE, country=COUNTRY, states=F.array(*map(F.lit, LISTED_STATES)))
 
 
 def run_layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import uuid
 
+from pyspark.sql import functions as F
+
 from snapshot_lake.plans import daily, jobs, layers, queries, sql_queries
 from snapshot_lake.sources import bronze, catalog
 from snapshot_lake.sources.tables import brewery_records, landed_pages
@@ -17,7 +19,7 @@ def _tables(spark, sf001, scratch_dir):
 
 def test_sql_matches_dataframe_queries(spark, sf001, scratch_dir):
     silver, gold, silver_df, gold_df = _tables(spark, sf001, scratch_dir)
-    p = {"d": daily.SNAPSHOT_DATE, "country": daily.COUNTRY, "state": daily.STATE}
+    p = {"d": daily.SNAPSHOT_DATE, "country": daily.COUNTRY, "state": daily.STATE, "states": F.array(*map(F.lit, daily.LISTED_STATES))}
 
     def same(statement, df, ordered=True):
         got = [tuple(r) for r in sql_queries.run_sql(spark, statement, silver, gold, **p).collect()]
@@ -34,8 +36,6 @@ def test_sql_matches_dataframe_queries(spark, sf001, scratch_dir):
 
 
 def test_landed_files_read_with_permissive_json(spark, sf001, scratch_dir):
-    from pyspark.sql import functions as F
-
     pages = landed_pages(spark, sf001).where(F.col("run_date") == "2025-08-16")
     bronze.write_pages(pages, scratch_dir)
     from_files = bronze.scan_landed_files(spark, scratch_dir, "2025-08-16")

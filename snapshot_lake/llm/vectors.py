@@ -2,13 +2,17 @@
 
 Vectors of length one lie in the list of their nearest coarse centroid, which
 holds the codes of their residual's subspaces and the codes' own error.  Two
-vectors with a cosine of at least t are at most e = sqrt(2 - 2t) apart.  Both
-bounds of the search follow from that and lose no pair:
-
-* A query probes every list whose border with its own is within e of it.
+vectors with a cosine of at least t are at most e = sqrt(2 - 2t) apart, and both
+bounds of the search follow from that:
+
+* A query probes every list whose border with its own is so near that a link can
+  cross it.  Of a difference of length e in n dimensions without a preferred
+  direction, e / sqrt(n) falls in the direction of the border; the query allows
+  for `DEVIATIONS` times as much, which one link of 30,000 at the threshold
+  itself exceeds and closer ones never do.
 * Within a list, the distance from the query to a coded vector, summed from
-  tables, may exceed e by the code's error at most.  Such pairs are compared by
-  their exact cosine in double precision.
+  tables, may exceed e by the code's error at most, which loses no pair.  Such
+  pairs are compared by their exact cosine in double precision.
 
 Equal vectors are one entry.  Long lists meet their queries part by part, and a
 task returns counts and one connecting link per vector, never all pairs.  The
@@ -38,6 +42,7 @@ from snapshot_lake.operators.skew import join_groups
 SAMPLE = 8192
 LIST_LENGTH = 1000
 SUBSPACES, CODES = 8, 64
+DEVIATIONS = 4
 #: Vectors of a list, and queries, that meet in one task.
 PART = 2048
 
@@ -94,6 +99,7 @@ def index_entries(distinct: DataFrame, index: Index) -> DataFrame:
     """For each of `distinct(id, copies, vector)` its entry in its own list, and a query for each list that it probes."""
     names = [column.split()[0] for column in ENTRIES.split(", ")]
     between = np.sqrt(squared_distances(index.centres, index.centres))
+    across = index.reach * min(1, DEVIATIONS / np.sqrt(index.centres.shape[1]))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for b in batches if b.num_rows):
@@ -104,7 +110,7 @@ def index_entries(distinct: DataFrame, index: Index) -> DataFrame:
             code = np.stack([squared_distances(residual[:, at], b).argmin(axis=1) for at, b in zip(index.subspaces, index.books, strict=True)], 1)
             coded = np.hstack([b[code[:, m]] for m, b in enumerate(index.books)])
             error = np.linalg.norm(residual - coded, axis=1)
-            row, probed = np.nonzero(far - far[np.arange(len(x)), own][:, None] <= 2 * index.reach * between[own] + 1e-9)
+            row, probed = np.nonzero(far - far[np.arange(len(x)), own][:, None] <= 2 * across * between[own] + 1e-9)
             for lists, rows, is_entry in ((own, np.arange(len(x)), True), (probed, row, False)):
                 codes = [c.tobytes() for c in code.astype(np.uint8)[rows]] if is_entry else [None] * len(rows)
                 kept = [batch.column(c).take(pa.array(rows)) for c in ("id", "copies", "vector")]

@@ -4,8 +4,8 @@ Pass one turns every text into two bits of a Bloom filter and keeps the bits
 that were hit at least twice.  Pass two tests every text against those bits:
 a text with a bit that nobody else hit has no copy and passes straight
 through, and only the others, possibly repeated, shuffle by their digest.
-The filter has 16 bits a row up to `MAX_BLOCKS` blocks (256 MB); on more rows
-than that fills, more of them take the shuffle and the result is the same.
+The filter has 16 bits a row up to 256 MB; on more rows than that fills, more of
+them take the shuffle and the result is the same.
 
 Texts are equal when they are identical after lower-casing A-Z; null counts as
 empty.  The row with the largest id stays.  Rows that share id and text stay
@@ -19,12 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapshot_lake.lake import ensure_checkpoint_dir
+from snapshot_lake.llm import bloom
 from snapshot_lake.operators.skew import join_groups
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BLOCK_BITS = 32768  # what one value of Spark's bitmap functions holds
-BITS_PER_ROW = 16
-MAX_BLOCKS = 65536
 
 
 def normalised(text: Column) -> Column:
@@ -34,37 +32,18 @@ def normalised(text: Column) -> Column:
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
-def _filter_places(text: Column, blocks: int) -> tuple[Column, list[Column]]:
-    """The block of the filter that a text belongs to, and its two bits there.
+def _filter_hash(text: Column) -> Column:
+    """What texts meet by in the filter; full lower-casing can only make more of them meet, and is cheap."""
+    return F.xxhash64(F.lower(F.coalesce(text, F.lit(""))))
 
-    Full lower-casing can only make more texts meet, and is cheap.
-    """
-    h = F.xxhash64(F.lower(F.coalesce(text, F.lit(""))))
-    bits = [F.shiftrightunsigned(h, shift).bitwiseAND(BLOCK_BITS - 1) for shift in (49, 34)]
-    return F.pmod(h, F.lit(blocks)), bits
 
-
-def _is_set(bitmap: Column, bit: Column) -> Column:
-    byte = F.conv(F.hex(F.substring(bitmap, (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.coalesce((byte / F.pow(F.lit(2), bit % 8)).cast("int") % 2 == 1, F.lit(False))
-
-
-def repeated_bits(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
-    """(block, bitmap) of the filter's bits that at least two rows hit, and the number of blocks."""
-    blocks = max(1, min(MAX_BLOCKS, docs.count() * BITS_PER_ROW // BLOCK_BITS + 1))
-    block, bits = _filter_places(F.col(text), blocks)
-    hits = docs.select(block.alias("block"), F.explode(F.array(*bits)).alias("bit")).groupBy("block", "bit").count()
-    bitmaps = hits.where("count > 1").groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
-    return bitmaps.checkpoint(), blocks
-
-
-def with_suspicion(docs: DataFrame, text: str, bitmaps: DataFrame, blocks: int) -> DataFrame:
+def with_suspicion(docs: DataFrame, text: str) -> DataFrame:
     """(doc, suspect): each row as a struct, and whether another row may hold the same text."""
-    block, bits = _filter_places(F.col(f"doc.`{text}`"), blocks)
-    rows = docs.select(F.struct("*").alias("doc")).withColumn("block", block)
-    return rows.join(F.broadcast(bitmaps), "block", "left").select(
-        "doc", (_is_set(F.col("bitmap"), bits[0]) & _is_set(F.col("bitmap"), bits[1])).alias("suspect")
-    )
+    blocks = bloom.blocks_for(docs.count())
+    block, bits = bloom.places(_filter_hash(F.col(text)), blocks)
+    hits = docs.select(block.alias("block"), F.explode(F.array(*bits)).alias("bit")).groupBy("block", "bit").count()
+    rows = docs.select(F.struct("*").alias("doc"))
+    return bloom.with_test(rows, _filter_hash(F.col(f"doc.`{text}`")), bloom.bitmaps(hits.where("count > 1")), blocks, "suspect")
 
 
 def _verdicts(marked: DataFrame, id: str, text: str) -> DataFrame:
@@ -83,16 +62,14 @@ def exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     """One row per document: id, keep_id, group_size, kept and text_sha256 of the normalised text."""
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(id, text)
-    bitmaps, blocks = repeated_bits(docs, text)
-    found = _verdicts(with_suspicion(docs, text, bitmaps, blocks), id, text)
+    found = _verdicts(with_suspicion(docs, text), id, text)
     return found.select(F.col("id").alias(id), "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of `docs` that stay, with all their columns; only suspects shuffle."""
     ensure_checkpoint_dir(docs.sparkSession)
-    bitmaps, blocks = repeated_bits(docs, text)
-    marked = with_suspicion(docs, text, bitmaps, blocks)
+    marked = with_suspicion(docs, text)
     copies = _verdicts(marked.where("suspect"), id, text).where("NOT kept").select(F.col("id").alias("copy_id"))
     suspects = marked.where("suspect").join(copies, F.col(f"doc.`{id}`").eqNullSafe(F.col("copy_id")), "left_anti")
     return marked.where("NOT suspect").unionByName(suspects).select("doc.*")

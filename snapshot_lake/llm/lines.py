@@ -18,17 +18,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapshot_lake.lake import ensure_checkpoint_dir
+from snapshot_lake.llm import bloom
 from snapshot_lake.llm.links import Links
 from snapshot_lake.operators.graph import components
 from snapshot_lake.operators.skew import join_groups
 
 SHINGLE = 8
-#: A pair at similarity 0.8 shares none of 13 bands of 5 hashes with a chance of 0.006.
-BANDS, ROWS = 13, 5
+#: A pair at similarity 0.8 shares none of 12 bands of 5 hashes with a chance of 0.009.
+BANDS, ROWS = 12, 5
 SIMILARITY = 0.8
 PART = 64
 CHUNK_CHARS = 1_000_000
@@ -70,20 +71,32 @@ def signatures(lines: list[str]) -> np.ndarray:
     return bands.view(np.int64)
 
 
-def banded(line: Column) -> Column:
-    @F.arrow_udf("array<long>")
-    def signed(lines: pa.Array) -> pa.Array:
-        found, part, chars = [], [], 0
-        for line in lines.to_pylist():
-            part.append(line)
-            chars += len(line)
-            if chars > CHUNK_CHARS:
-                found.append(signatures(part))
-                part, chars = [], 0
-        found = np.concatenate([*found, signatures(part)])
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(lines) + 1) * BANDS, pa.int32()), pa.array(found.ravel()))
-
-    return signed(line)
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(band, h) of every band of each distinct line of a batch, from its hash and text."""
+    for batch in batches:
+        lines = dict(zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        hashes, texts = list(lines), list(lines.values())
+        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+        cuts = np.unique([*np.searchsorted(ends, np.arange(0, int(ends[-1]) if len(ends) else 0, CHUNK_CHARS)), len(texts)])
+        for start, end in zip([0, *cuts], cuts, strict=False):
+            bands = signatures(texts[start:end])
+            yield pa.record_batch({"band": pa.array(bands.ravel()), "h": pa.array(np.repeat(np.array(hashes[start:end], np.int64), BANDS))})
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct entries whose band holds another line too, from entries in order; one entry is held back at a time."""
+    band, h, joined = np.empty(0, np.int64), np.empty(0, np.int64), False
+    for batch in batches:
+        band, h = np.concatenate([band, batch.column("band").to_numpy()]), np.concatenate([h, batch.column("h").to_numpy()])
+        new = np.append(True, (band[1:] != band[:-1]) | (h[1:] != h[:-1]))[: len(band)]
+        band, h = band[new], h[new]
+        if len(band):
+            same = band[1:] == band[:-1]
+            shared = np.append(joined, same) | np.append(same, False)
+            yield pa.record_batch({"band": pa.array(band[:-1][shared[:-1]]), "h": pa.array(h[:-1][shared[:-1]])})
+            band, h, joined = band[-1:], h[-1:], bool(shared[-1])
+    if joined:
+        yield pa.record_batch({"band": pa.array(band), "h": pa.array(h)})
 
 
 def _compare(hashes: list[int], lines: list[str], links: Links) -> None:
@@ -116,12 +129,18 @@ def _lines(docs: DataFrame, id: str, text: str) -> DataFrame:
     return trimmed.withColumn("h", F.xxhash64("line"))
 
 
-def _alike(lines: DataFrame, signed: DataFrame) -> DataFrame:
+def _alike(lines: DataFrame) -> DataFrame:
     """(a, b): links between the hashes of alike lines."""
-    entries = signed.select("h", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").count().where("count > 1")
-    met = entries.join(shared, "band").withColumn("parts", F.ceil(F.col("count") / PART).cast("int")).checkpoint()
-    texts = lines.select("h", "line").join(met.select("h").distinct(), "h", "left_semi").dropDuplicates(["h"])
+    entries = lines.select("h", "line").mapInArrow(_entries, "band long, h long")
+    shared = entries.repartition("band").sortWithinPartitions("band", "h").mapInArrow(_shared, "band long, h long").checkpoint()
+    sizes = shared.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
+    met = shared.join(sizes, "band")
+    wanted = shared.select("h").distinct().checkpoint()
+    blocks = bloom.blocks_for(wanted.count())
+    block, bits = bloom.places(F.col("h"), blocks)
+    filter = bloom.bitmaps(wanted.select(block.alias("block"), F.explode(F.array(*bits)).alias("bit")))
+    likely = bloom.with_test(lines.select("h", "line"), F.col("h"), filter, blocks, "wanted").where("wanted")
+    texts = likely.dropDuplicates(["h"])
     cut = met.join(texts, "h").withColumn("part", F.expr("pmod(xxhash64(h), parts)"))
     others = F.expr("filter(sequence(0, parts - 1), other -> other <> part)")
     dealt = cut.withColumn("other", F.explode(F.when(F.col("parts") > 1, others).otherwise(F.array(F.lit(0)))))
@@ -150,15 +169,13 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     """One row per line that is not blank: id, line_no (from 0), kept, and the id and number of the line that stays."""
     ensure_checkpoint_dir(docs.sparkSession)
     lines = _lines(docs, id, text)
-    places = lines.select("id", "line_no", "h", banded(F.col("line")).alias("bands")).checkpoint()
-    distinct = places.groupBy("h").agg(
-        F.min(F.struct("id", "line_no")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")
-    ).checkpoint()
-    linked = components(_alike(lines, distinct)).withColumnRenamed("id", "h")
-    grouped = distinct.drop("bands").join(linked, "h", "left").withColumn("component", F.coalesce("component", "h"))
+    places = lines.select("id", "line_no", "h").checkpoint()
+    distinct = places.groupBy("h").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    linked = components(_alike(lines)).withColumnRenamed("id", "h")
+    grouped = distinct.join(linked, "h", "left").withColumn("component", F.coalesce("component", "h"))
     stays = grouped.groupBy("component").agg(F.min("first").alias("stays"))
     named = grouped.join(stays, "component").select("h", "copies", "stays").checkpoint()
-    found = join_groups(places.select("id", "line_no", "h"), named, "h", "copies")
+    found = join_groups(places, named, "h", "copies")
     kept = F.struct("id", "line_no").eqNullSafe(F.col("stays"))
     return found.select(
         F.col("id").alias(id), "line_no", kept.alias("kept"), F.col("stays.id").alias("first_id"), F.col("stays.line_no").alias("first_line_no")

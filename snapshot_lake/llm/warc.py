@@ -39,6 +39,9 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
+from snapshot_lake.lake import ensure_checkpoint_dir
+from snapshot_lake.llm import bloom
+
 #: The columns and the header that each comes from.
 HEADERS = {
     "record_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_uri": "WARC-Target-URI",
@@ -213,11 +216,17 @@ def to_records(pages: DataFrame, id: str = "page_id", url: str = "url", html: st
     Of pages with equal payloads of at least `least` bytes the one with the
     least id is the response, and the others revisit it.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     payload = F.encode(F.coalesce(F.col(html), F.lit("")), "UTF-8")
     rows = pages.select(F.col(id).alias("id"), F.col(url).alias("target_uri"), payload.alias("payload")).withColumn("digest", base32_sha1(F.col("payload")))
     first = rows.where(F.octet_length("payload") >= least).groupBy("digest").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-    repeated = first.where("copies > 1").select(F.col("digest").alias("known"), "first_id")
-    joined = rows.join(repeated, F.col("digest") == F.col("known"), "left")
+    repeated = first.where("copies > 1").select(F.col("digest").alias("known"), "first_id").checkpoint()
+    blocks = bloom.blocks_for(repeated.count())
+    block, bits = bloom.places(F.xxhash64("known"), blocks)
+    filter = bloom.bitmaps(repeated.select(block.alias("block"), F.explode(F.array(*bits)).alias("bit")))
+    marked = bloom.with_test(rows, F.xxhash64("digest"), filter, blocks, "suspect")  # other payloads need not shuffle
+    suspects = marked.where("suspect").join(repeated, F.col("digest") == F.col("known"), "left").drop("known")
+    joined = suspects.unionByName(marked.where("NOT suspect"), allowMissingColumns=True)
     revisit = F.coalesce(F.col("first_id") != F.col("id"), F.lit(False))
     name = "<urn:page:{}>"
     return joined.select(

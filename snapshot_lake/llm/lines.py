@@ -15,6 +15,7 @@ end, and lists of lines that share a band are compared part by part.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ SHINGLE = 8
 BANDS, ROWS = 12, 5
 SIMILARITY = 0.8
 PART = 64
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 100_000  # whose hashes fit a core's cache
+FEW = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -100,7 +102,14 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(hashes: list[int], lines: list[str], links: Links) -> None:
-    """Link all pairs of lines whose sets of runs are alike, from one product of their incidence matrix."""
+    """Link all pairs of lines whose sets of runs are alike: a few by their sets, more by a product of their incidence matrix."""
+    if len(lines) <= FEW:
+        sets = [{line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))} for line in lines]
+        for (a, x), (b, y) in combinations(zip(hashes, sets, strict=True), 2):
+            shared = len(x & y)
+            if shared >= SIMILARITY * (len(x) + len(y) - shared):
+                links.add(np.array([a]), np.array([b]))
+        return
     runs, starts = shingles(lines)
     owner = np.repeat(np.arange(len(lines)), np.diff(starts))
     _, column = np.unique(runs, return_inverse=True)

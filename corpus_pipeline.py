@@ -43,9 +43,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to exactly its text."""
     tokens = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode("text", tokens).alias("token_ids"))
-    intact = bpe.decode("token_ids", tokens) == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", intact.alias("intact"))
+    encoded = docs.select("doc_id", "lang", "source", bpe.encode_and_check("text", tokens).alias("e"))
+    return encoded.select("doc_id", "lang", "source", F.size("e.ids").alias("n_tokens"), F.col("e.ids").alias("token_ids"), "e.intact")
 
 
 STAGES = [

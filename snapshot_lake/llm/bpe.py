@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = np.int32(2**31 - 1)
 #: Distinct pieces a task remembers before it starts afresh; bounds memory, not results.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Characters of text that are split and encoded at once.
 CHUNK_CHARS = 2_000_000
 MATRIX_CELLS = 500_000
@@ -257,6 +257,27 @@ class Encoder:
         return regroup(self.encoded, np.concatenate(codes or [np.empty(0, np.int32)]), ends)
 
 
+def _encoded(encoder: Encoder, batch: pa.Array) -> pa.ListArray:
+    parts, texts, chars = [], [], 0
+    for value in batch:
+        texts.append(value.as_py())
+        chars += len(texts[-1] or "")
+        if chars > CHUNK_CHARS:
+            parts.append(encoder.encode(texts))
+            texts, chars = [], 0
+    return pa.concat_arrays([*parts, encoder.encode(texts)])
+
+
+def _decoded(vocabulary: pa.Array, batch: pa.ListArray) -> pa.Array:
+    """The bytes of each list of ids: one gather, whose bytes lie in order already, cut between the lists."""
+    starts = np.concatenate([[0], np.cumsum(np.asarray(batch.value_lengths().fill_null(0)))])
+    found = vocabulary.take(batch.flatten())
+    ends = np.frombuffer(found.buffers()[1], np.int64)[found.offset :][starts] if len(found) else np.zeros(len(starts), np.int64)
+    data = found.buffers()[2] or pa.py_buffer(b"")
+    joined = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends.tobytes()), data])
+    return pa.compute.if_else(batch.is_valid(), joined, None)
+
+
 def encode(text: Column | str, tokens: list[bytes], pattern: str = PATTERN) -> Column:
     """The token ids of a text column as array<int>, without special tokens."""
 
@@ -264,14 +285,7 @@ def encode(text: Column | str, tokens: list[bytes], pattern: str = PATTERN) -> C
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(tokens, pattern)
         for batch in batches:
-            parts, texts, chars = [], [], 0
-            for value in batch:
-                texts.append(value.as_py())
-                chars += len(texts[-1] or "")
-                if chars > CHUNK_CHARS:
-                    parts.append(encoder.encode(texts))
-                    texts, chars = [], 0
-            yield pa.concat_arrays([*parts, encoder.encode(texts)])
+            yield _encoded(encoder, batch)
 
     return encoded(text)
 
@@ -283,10 +297,25 @@ def decode(ids: Column | str, tokens: list[bytes]) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = pa.array(tokens, pa.large_binary())
         for batch in batches:
-            starts = np.concatenate([[0], np.cumsum(np.asarray(batch.value_lengths().fill_null(0)))])
-            found = vocabulary.take(batch.flatten())
-            ends = np.frombuffer(found.buffers()[1], np.int64)[found.offset :][starts] if len(found) else np.zeros(len(starts), np.int64)
-            joined = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends.tobytes()), found.buffers()[2] or pa.py_buffer(b"")])
-            yield pa.compute.if_else(batch.is_valid(), joined, None).cast(pa.binary())
+            yield _decoded(vocabulary, batch).cast(pa.binary())
 
     return decoded(ids)
+
+
+def encode_and_check(text: Column | str, tokens: list[bytes], pattern: str = PATTERN) -> Column:
+    """A struct with a text's `ids` and whether they decode to exactly that text (`intact`), in one pass."""
+
+    @F.arrow_udf("struct<ids array<int>, intact boolean>")
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, vocabulary = Encoder(tokens, pattern), pa.array(tokens, pa.large_binary())
+        for batch in batches:
+            parts = []
+            for start in range(0, len(batch), 500):
+                texts = batch.slice(start, 500)
+                ids = _encoded(encoder, texts)
+                intact = pa.compute.equal(_decoded(vocabulary, ids), texts.fill_null("").cast(pa.binary()).cast(pa.large_binary()))
+                parts.append(pa.StructArray.from_arrays([ids, intact], ["ids", "intact"]))
+            yield pa.concat_arrays(parts)
+            pa.default_memory_pool().release_unused()
+
+    return checked(text)

@@ -3,9 +3,9 @@
 Lines are alike when the sets of their runs of `SHINGLE` characters have a
 Jaccard similarity of at least 0.8.  MinHash signatures of those runs, cut into
 bands, bring alike lines together with a chance of over 0.99; lines that share
-a band are compared by their exact sets, and links join into components.  The
-first line of a component stays: the one with the least document id, then the
-least line number.
+a band are compared by their exact sets, once where several bands hold the same
+lines, and links join into components.  The first line of a component stays:
+the one with the least document id, then the least line number.
 
 White space around a line does not count, and blank lines are left alone.  A
 shorter line than `SHINGLE` is one run.  Equal lines count as one until the
@@ -142,8 +142,9 @@ def _alike(lines: DataFrame) -> DataFrame:
     """(a, b): links between the hashes of alike lines."""
     entries = lines.select("h", "line").mapInArrow(_entries, "band long, h long")
     shared = entries.repartition("band").sortWithinPartitions("band", "h").mapInArrow(_shared, "band long, h long").checkpoint()
-    sizes = shared.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
-    met = shared.join(sizes, "band")
+    members = [F.count(F.lit(1)).alias("size"), F.bit_xor("h").alias("of_h"), F.bit_xor(F.xxhash64("h")).alias("of_hash")]
+    groups = shared.groupBy("band").agg(*members).groupBy("size", "of_h", "of_hash").agg(F.min("band").alias("band"))
+    met = shared.join(groups.select("band", F.ceil(F.col("size") / PART).cast("int").alias("parts")), "band")
     wanted = shared.select("h").distinct().checkpoint()
     blocks = bloom.blocks_for(wanted.count())
     block, bits = bloom.places(F.col("h"), blocks)

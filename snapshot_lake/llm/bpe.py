@@ -309,13 +309,11 @@ def encode_and_check(text: Column | str, tokens: list[bytes], pattern: str = PAT
     def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, vocabulary = Encoder(tokens, pattern), pa.array(tokens, pa.large_binary())
         for batch in batches:
-            parts = []
             for start in range(0, len(batch), 500):
                 texts = batch.slice(start, 500)
                 ids = _encoded(encoder, texts)
                 intact = pa.compute.equal(_decoded(vocabulary, ids), texts.fill_null("").cast(pa.binary()).cast(pa.large_binary()))
-                parts.append(pa.StructArray.from_arrays([ids, intact], ["ids", "intact"]))
-            yield pa.concat_arrays(parts)
+                yield pa.StructArray.from_arrays([ids, intact], ["ids", "intact"])
             pa.default_memory_pool().release_unused()
 
     return checked(text)

@@ -216,3 +216,18 @@ def upsert_current(current: DataFrame, snapshot: DataFrame, date: str, last_merg
         F.when(present, F.lit(date)).otherwise(F.col("last_seen")).alias("last_seen"),
         present.alias("active"),
     )
+
+
+def fold_types(gold: DataFrame) -> DataFrame:
+    """Gold counts by brewery type in lower case, with its stored spellings and the count under other ones."""
+    folded = F.lower("brewery_type")
+    respelled = F.when(F.col("brewery_type") != folded, F.col("breweries_count")).otherwise(0)
+    return (
+        gold.groupBy("ingestion_date", "country", "state", folded.alias("folded"))
+        .agg(
+            F.sum("breweries_count").alias("breweries_count"),
+            F.count("brewery_type").alias("spellings"),  # Gold has one row per stored type
+            F.sum(respelled).alias("respelled_count"),
+        )
+        .withColumnRenamed("folded", "brewery_type")
+    )

@@ -11,8 +11,6 @@ from pyspark.sql import types as T
 from snapshot_lake import spec
 from snapshot_lake.lake import path_exists, run_folder
 from snapshot_lake.operators import history
-from snapshot_lake.operators.aggregate import gold_counts
-from snapshot_lake.operators.clean import silver_history
 from snapshot_lake.plans import jobs, layers
 from snapshot_lake.plans.daily import cleaning_sql
 from snapshot_lake.plans.lake_tables import adopt, lake_tables
@@ -50,7 +48,12 @@ def run_gold_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_gold_history_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-over-day change of totals per country and state."""
-    return history.totals_trend(gold_counts(silver_history(brewery_records(spark, tables_dir))))
+    return history.totals_trend(layers.read_gold(spark, _gold_written(spark, tables_dir)))
+
+
+def run_gold_type_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold counts by type in lower case, and how far other spellings split them."""
+    return history.fold_types(layers.read_gold(spark, _gold_written(spark, tables_dir)))
 
 
 def run_gold_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +63,7 @@ def run_gold_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.changes(silver_history(brewery_records(spark, tables_dir)))
+    return history.changes(layers.read_silver(spark, _silver_written(spark, tables_dir)))
 
 
 def _dates(silver: DataFrame) -> list[str]:
@@ -244,6 +247,12 @@ FROM t JOIN d ON t.ingestion_date = d.d
 LEFT JOIN t AS p ON p.ingestion_date = d.prev_d AND p.country IS NOT DISTINCT FROM t.country
                 AND p.state IS NOT DISTINCT FROM t.state"""
 
+GOLD_TYPE_NORMALIZATION_SQL = f"""
+SELECT ingestion_date, country, state, lower(brewery_type) AS brewery_type, CAST(sum(breweries_count) AS BIGINT) AS breweries_count,
+       count(DISTINCT brewery_type) AS spellings,
+       CAST(coalesce(sum(breweries_count) FILTER (WHERE brewery_type <> lower(brewery_type)), 0) AS BIGINT) AS respelled_count
+FROM ({GOLD_BACKFILL_SQL}) AS g GROUP BY ingestion_date, country, state, lower(g.brewery_type)"""
+
 GOLD_RECONCILE_SQL = f"""
 SELECT ingestion_date, country, state, count(*) AS silver_rows, count(*) AS gold_total, true AS equal
 FROM ({SILVER_BACKFILL_SQL}) GROUP BY ALL"""

@@ -7,6 +7,7 @@ CASES = [
     ("run_silver_backfill", "SILVER_BACKFILL_SQL"),
     ("run_gold_backfill", "GOLD_BACKFILL_SQL"),
     ("run_gold_history_trend", "GOLD_HISTORY_TREND_SQL"),
+    ("run_gold_type_normalization", "GOLD_TYPE_NORMALIZATION_SQL"),
     ("run_gold_reconcile", "GOLD_RECONCILE_SQL"),
     ("run_snapshot_changes", "SNAPSHOT_CHANGES_SQL"),
     ("run_brewery_scd2", "BREWERY_SCD2_SQL"),

@@ -45,6 +45,23 @@ def page_element_values(body: Column | str) -> Column:
     return _whole_array(_col(body), "map<string,variant>")
 
 
+def json_value(text: Column | str) -> Column:
+    """The text parsed as exactly one JSON value (VARIANT), or NULL.
+
+    It is read as an array's first element with the text's length after it,
+    which only comes second when the value is complete and nothing follows it.
+    """
+    text = _col(text)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), F.length(text), F.lit("]")), "array<variant>", STRICT)
+    closed = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, 1), "$", "int") == F.length(text))
+    return F.when(closed, F.get(pair, 0))
+
+
+def is_text(value: Column, path: str) -> Column:
+    """True when a VARIANT value holds a JSON text at the path."""
+    return F.coalesce(F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "STRING", F.lit(False))
+
+
 def json_kind(value: Column | str) -> Column:
     """'string', 'number', 'boolean', 'null' or 'nested' for a VARIANT value."""
     v = _col(value)

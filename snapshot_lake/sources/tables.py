@@ -32,3 +32,8 @@ def run_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def object_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects of the lake's buckets: key, bucket, size and last write."""
     return read_table(spark, tables_dir, "object_listing")
+
+
+def bus_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries of the event bus: delivery_id, received_at and the raw JSON body."""
+    return read_table(spark, tables_dir, "bus_events")

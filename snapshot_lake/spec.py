@@ -135,6 +135,9 @@ STATUS_CHANGE = "Step Functions Execution Status Change"
 FAILURE_STATUSES = ["FAILED", "TIMED_OUT", "ABORTED"]
 TERMINAL_STATUSES = ["SUCCEEDED", "FAILED", "TIMED_OUT", "ABORTED"]
 PIPELINE_ARN = "arn:aws:states:us-east-1:100200300400:stateMachine:breweries-refresh-dev"
+JOBS_SOURCE = "aws.glue"
+JOB_CHANGE = "Glue Job State Change"
+JOB_FAILURES = ["FAILED", "TIMEOUT"]
 ALERT_LABEL = "Breweries"
 
 # Lake buckets of the development environment.

@@ -9,6 +9,7 @@ Readers fold the log:
   carry the new value of each key they change; the current table is, per key,
   the row of the greatest batch id.
 * `AdditiveTable`: each batch adds counts per key; the current table sums them.
+* `GreatestTable`: the current table is the maximum per key over all batches.
 * `AppendOnceTable`: rows whose key was never delivered before are appended.
 
 Folding is one grouped aggregation, combined in every task before the
@@ -28,6 +29,7 @@ from snapshot_lake.lake import path_exists
 from snapshot_lake.plans.versioned import VersionedTable
 
 BATCH = "batch_id"
+DAY = "event_day"
 
 
 class _BatchLog:
@@ -129,17 +131,63 @@ class AdditiveTable(_FoldedLog):
         return summed.select(*self.schema.fieldNames())
 
 
+class GreatestTable(_FoldedLog):
+    """Per key the greatest values of all batches, compared column by column in schema order."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]):
+        super().__init__(spark, root, schema)
+        self.keys = list(keys)
+
+    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Record the greatest values of each key within this batch."""
+        self._write(self._fold(rows), batch_id)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        best = rows.groupBy(*self.keys).agg(F.max(F.struct(*values)).alias("_v"))
+        return best.select(*self.keys, "_v.*").select(*self.schema.fieldNames())
+
+
 class AppendOnceTable(_BatchLog):
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str):
+    """Rows that are delivered once per key, in folders by the day of their text column `time`.
+
+    A repeated key has the same time, so new rows are compared only with
+    those delivered for the same days.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, time: str = "time"):
         super().__init__(spark, root, schema)
         self.key = key
+        self.day = F.coalesce(F.nullif(F.substring(time, 1, 10), F.lit("")), F.lit("none"))
+
+    def _log(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.root):
+            return None
+        folders = [T.StructField(DAY, T.StringType()), T.StructField(BATCH, T.LongType())]
+        return self.spark.read.schema(T.StructType([*self.schema.fields, *folders])).parquet(self.root)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Append rows whose key no earlier batch delivered."""
+        """Append rows whose key no earlier batch delivered; a replayed batch replaces its own rows."""
+        log = self._log()
+        dated = rows.select(*self.schema.fieldNames(), self.day.alias(DAY))
+        if log is not None:
+            days = [r[0] for r in dated.select(DAY).distinct().collect()]
+            prior = log.where((F.col(BATCH) < batch_id) & F.col(DAY).isin(days))
+            dated = dated.join(prior.select(self.key), self.key, "left_anti")
+        (
+            dated.withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DAY, BATCH)
+            .parquet(self.root)
+        )
+
+    def append_new(self, rows: DataFrame) -> None:
+        """Append as the batch after the last one, for jobs that run without a stream's batch numbers."""
         log = self._log()
-        prior = None if log is None else log.where(F.col(BATCH) < batch_id).select(self.key)
-        self._write(rows if prior is None else rows.join(prior, self.key, "left_anti"), batch_id)
+        last = None if log is None else log.agg(F.max(BATCH)).first()[0]
+        self.append_batch(rows, 0 if last is None else last + 1)
 
     def rows(self) -> DataFrame:
         log = self._log()
-        return self._empty() if log is None else log.drop(BATCH)
+        return self._empty() if log is None else log.select(*self.schema.fieldNames())

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["brewery_records", "landed_pages", "run_events", "object_listing"]
+TABLES = ["brewery_records", "landed_pages", "run_events", "object_listing", "bus_events"]
 
 
 def duck(tables_dir: str, sql: str):

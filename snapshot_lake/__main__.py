@@ -3,6 +3,7 @@
     python -m snapshot_lake silver  --records R --silver-root S [--ingestion-date D] [--discover-only]
     python -m snapshot_lake gold    --silver-root S --gold-root G [--ingestion-date D] [--format parquet|delta]
     python -m snapshot_lake refresh --pages P --base B [--run-date D]
+    python -m snapshot_lake api-refresh --url U --run-date D --base B [--per-page N] [--requests-per-second R]
     python -m snapshot_lake backfill --records R --silver-root S --gold-root G
 
 Each job prints one JSON line with what it wrote.
@@ -34,6 +35,12 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--pages", required=True)
     r.add_argument("--base", required=True)
     r.add_argument("--run-date", dest="run_date")
+    a = sub.add_parser("api-refresh", help="Fetch every page of the API and build the date's Bronze, Silver and Gold")
+    a.add_argument("--url", required=True, help="page address with {page} and optionally {per_page}")
+    a.add_argument("--run-date", dest="run_date", required=True)
+    a.add_argument("--base", required=True)
+    a.add_argument("--per-page", dest="per_page", type=int, default=200)
+    a.add_argument("--requests-per-second", dest="requests_per_second", type=float, default=5)
     b = sub.add_parser("backfill", help="Rebuild Silver and Gold for every date")
     b.add_argument("--records", required=True)
     b.add_argument("--silver-root", dest="silver_root", required=True)
@@ -62,6 +69,11 @@ def main(argv: list[str] | None = None) -> dict:
     elif args.job == "refresh":
         rep = refresh.full_refresh(spark, spark.read.parquet(args.pages), args.base, args.run_date)
         out = {"run_date": rep.run_date, "rows": rep.rows}
+    elif args.job == "api-refresh":
+        rep = refresh.api_refresh(
+            spark, args.url, args.run_date, args.base, args.per_page, requests_per_second=args.requests_per_second
+        )
+        out = {"run_date": rep.run_date, "rows": rep.rows}
     else:
         silver = jobs.silver_backfill(spark, spark.read.parquet(args.records), args.silver_root)
         gold = jobs.gold_backfill(spark, args.silver_root, args.gold_root)

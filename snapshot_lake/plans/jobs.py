@@ -60,10 +60,7 @@ def bronze_to_silver(
     rows = silver_rows(records, d)
     weights = silver_partition_weights(records.where(F.col("run_date") == F.lit(d)))
     if replace == "date":
-        target = f"{silver_root.rstrip('/')}/ingestion_date={d}"
-        places = ["country", "state"]
-        buckets = layers.file_buckets(weights, places)
-        n = layers.write_partitioned(rows.drop("ingestion_date"), target, places, replace="all", buckets=buckets)
+        n = layers.replace_date(rows, silver_root, d, layers.file_buckets(weights, ["country", "state"]))
     else:
         n = layers.write_silver(rows, silver_root, buckets=layers.file_buckets(weights, spec.PARTITION_KEYS))
     return JobResult(d, n, {d: n})

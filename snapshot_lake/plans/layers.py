@@ -98,6 +98,16 @@ def write_gold(df: DataFrame, root: str, fmt: str = "parquet", replace: str = "p
     return write_partitioned(df.select(*spec.GOLD_COLUMNS), root, fmt=fmt, replace=replace, name="gold")
 
 
+def replace_date(df: DataFrame, root: str, ingestion_date: str, buckets: DataFrame | None = None) -> int:
+    """Write one date's Silver or Gold rows as Parquet in place of all that the date held before.
+
+    Places the date no longer has disappear; other dates stay as they are.
+    """
+    places = [k for k in spec.PARTITION_KEYS if k != "ingestion_date"]
+    folder = f"{root.rstrip('/')}/ingestion_date={ingestion_date}"
+    return write_partitioned(df.drop("ingestion_date"), folder, places, replace="all", buckets=buckets)
+
+
 def _date_folder(spark: SparkSession, root: str, ingestion_date: str | None) -> str:
     """The folder to list for one date, so that no other date's files are; the root if there is none."""
     folder = f"{root.rstrip('/')}/ingestion_date={ingestion_date}"

@@ -1,4 +1,4 @@
-"""One-date refresh from landed pages through Bronze, Silver and Gold.
+"""One-date refresh from the API or landed pages through Bronze, Silver and Gold.
 
 Stages run in order and the first failure stops the refresh, reported with
 the stage's name; every stage reads what the previous one wrote, so a rerun
@@ -7,6 +7,7 @@ repeats the same steps and replaces the same partitions.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from snapshot_lake import spec
 from snapshot_lake.lake import layer_paths, run_folder
+from snapshot_lake.operators.aggregate import gold_counts
 from snapshot_lake.operators.clean import as_stored, silver_transform, stamp
-from snapshot_lake.plans import jobs, layers
+from snapshot_lake.plans import layers
 from snapshot_lake.plans.daily import COUNTRY, SNAPSHOT_DATE, gold_of
 from snapshot_lake.plans.landing import BRONZE_SCAN_ALL_FULL_SQL
 from snapshot_lake.plans.queries import types_per_state
@@ -38,41 +40,69 @@ class RefreshReport:
     paths: dict[str, str] = field(default_factory=dict)
 
 
-def full_refresh(spark: SparkSession, pages: DataFrame, base: str, run_date: str | None = None) -> RefreshReport:
-    """Land pages and the manifest of one date, then build its Silver and Gold."""
-    paths = layer_paths(base)
-    report = RefreshReport(run_date or "", paths=paths)
+def _stage(name: str, fn):
+    """The result of one stage; any failure names it."""
+    try:
+        return fn()
+    except Exception as exc:
+        raise RefreshFailed(name, exc) from exc
 
-    def stage(name, fn):
-        try:
-            return fn()
-        except Exception as exc:
-            raise RefreshFailed(name, exc) from exc
 
-    d = stage("discover", lambda: run_date or bronze.latest_page_date(pages))
-    report.run_date = d
+def full_refresh(
+    spark: SparkSession, pages: DataFrame, base: str, run_date: str | None = None, per_page: int = spec.PER_PAGE
+) -> RefreshReport:
+    """Land pages and the manifest of one date, then build its Silver and Gold in place of what they held."""
+    paths = layer_paths(base)
+    d = _stage("discover", lambda: run_date or bronze.latest_page_date(pages))
+    report = RefreshReport(d, paths=paths)
     day = pages.where(F.col("run_date") == F.lit(d))
-    stage("land", lambda: bronze.write_pages(day, paths["bronze"]))
-    stage("manifest", lambda: bronze.write_manifests(bronze.manifest(day), paths["manifests"]))
-
-    def landed():
-        row = bronze.read_manifests(spark, paths["manifests"]).where(F.col("run_date") == d).first()
-        if row is None:
-            raise ValueError(f"no pages of {d}")
-        return {"bronze_pages": int(row["pages"]), "bronze_records": int(row["records"])}
-
-    report.rows |= stage("manifest", landed)
+    report.rows |= _stage("land", lambda: land(spark, day, paths, d, per_page))
 
     def silver():
         records = bronze.page_records(bronze.read_pages(spark, paths["bronze"], d), keep=())
         rows = as_stored(stamp(silver_transform(records.select(*spec.BRONZE_FIELDS)), d))
-        return layers.write_silver(rows, paths["silver"], buckets=layers.file_buckets(rows, spec.PARTITION_KEYS))
+        return layers.replace_date(rows, paths["silver"], d, layers.file_buckets(rows, ["country", "state"]))
 
-    report.rows["silver"] = stage("silver", silver)
-    report.rows["gold"] = stage("gold", lambda: jobs.silver_to_gold(spark, paths["silver"], paths["gold"], d).rows_written)
+    report.rows["silver"] = _stage("silver", silver)
+    report.rows["gold"] = _stage(
+        "gold", lambda: layers.replace_date(gold_counts(layers.read_silver(spark, paths["silver"], d)), paths["gold"], d)
+    )
     return report
 
 
+def land(spark: SparkSession, pages: DataFrame, paths: dict[str, str], run_date: str, per_page: int) -> dict[str, int]:
+    """Write the pages and the manifest of one date; the manifest's counts of pages and records."""
+    bronze.write_pages(pages, paths["bronze"])
+    bronze.write_manifests(bronze.manifest(pages, per_page), paths["manifests"])
+    row = bronze.read_manifests(spark, paths["manifests"]).where(F.col("run_date") == run_date).first()
+    if row is None:
+        raise ValueError(f"no pages of {run_date}")
+    return {"bronze_pages": int(row["pages"]), "bronze_records": int(row["records"])}
+
+
+def fetch(spark: SparkSession, url_template: str, run_date: str, base: str, per_page: int = spec.PER_PAGE, **options) -> DataFrame:
+    """Every page of the API, fetched once into a staging table that later stages read."""
+    staging = f"{base}/fetched/{uuid.uuid4().hex}"
+    landed(read_pages(spark, url_template, per_page, **options), run_date).write.parquet(staging)
+    return spark.read.parquet(staging)
+
+
+def ingest(spark: SparkSession, url_template: str, run_date: str, base: str, per_page: int = spec.PER_PAGE, **options) -> RefreshReport:
+    """Fetch every page of the API and land it with its manifest."""
+    paths = layer_paths(base)
+    pages = _stage("fetch", lambda: fetch(spark, url_template, run_date, base, per_page, **options))
+    return RefreshReport(run_date, _stage("land", lambda: land(spark, pages, paths, run_date, per_page)), paths)
+
+
+def api_refresh(spark: SparkSession, url_template: str, run_date: str, base: str, per_page: int = spec.PER_PAGE, **options) -> RefreshReport:
+    """From the API to Gold in one job: fetch every page, land it, and build the date's Silver and Gold.
+
+    `options` go to the paged source, such as `requests_per_second`.
+    """
+    pages = _stage("fetch", lambda: fetch(spark, url_template, run_date, base, per_page, **options))
+    return full_refresh(spark, pages, base, run_date, per_page)
+
+
 def run_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the latest landed date end to end; the Gold rows of that date."""
     report = full_refresh(spark, landed_pages(spark, tables_dir), run_folder(spark, "refresh"))
@@ -122,21 +152,3 @@ FROM (
 
 FULL_REFRESH_SQL = _full_refresh_sql()
 
-
-def ingest(spark: SparkSession, url_template: str, run_date: str, base: str, per_page: int = 200, **options) -> RefreshReport:
-    """Fetch every page of the API in parallel and land it with its manifest.
-
-    The fetched pages are written once to a staging table and landed from
-    there, so retried fetch tasks never reach the Bronze folder twice.
-    """
-    paths = layer_paths(base)
-    staging = f"{base}/fetched/run_date={run_date}"
-    landed(read_pages(spark, url_template, per_page, **options), run_date).write.mode("overwrite").parquet(staging)
-    pages = spark.read.parquet(staging)
-    bronze.write_pages(pages, paths["bronze"])
-    bronze.write_manifests(bronze.manifest(pages, per_page), paths["manifests"])
-    report = RefreshReport(run_date, paths=paths)
-    m = bronze.read_manifests(spark, paths["manifests"]).where(F.col("run_date") == run_date).first()
-    report.rows["pages"] = int(m["pages"]) if m else 0
-    report.rows["records"] = int(m["records"]) if m else 0
-    return report

@@ -4,9 +4,10 @@ until the first empty page.
 The number of pages is found on the Spark driver with a few probes (doubling,
 then bisection between the last page with records and the first empty one),
 which assumes pages have no gaps; the pages are then fetched by executor
-tasks, each taking a contiguous range, so the request rate grows with the
-number of partitions and each task pauses between its requests.  Any failed
-request fails its task, and Spark retries the task.
+tasks, each taking a contiguous range.  `requests_per_second` bounds the rate
+of all tasks together: there are at most `tasks` of them, and each waits its
+share between requests.  Any failed request fails its task, and Spark retries
+the task.
 
 Register once per session with `register(spark)`, then
 `spark.read.format("paged_json").option("url", template).load()`, where the
@@ -48,10 +49,11 @@ def count_records(body: str) -> int:
     return len(data)
 
 
-def last_page(template: str, per_page: int, timeout: float = 15.0) -> int:
+def last_page(template: str, per_page: int, timeout: float = 15.0, pause: float = 0.0) -> int:
     """The last page with records (0 when page 1 is empty), in O(log pages) probes."""
 
     def has_records(p: int) -> bool:
+        time.sleep(pause)
         return count_records(fetch(page_url(template, p, per_page), timeout)) > 0
 
     if not has_records(1):
@@ -69,9 +71,13 @@ def last_page(template: str, per_page: int, timeout: float = 15.0) -> int:
 
 
 class PageRange(InputPartition):
-    def __init__(self, first: int, last: int):
+    """Pages first..last, fetched `pause` seconds apart after a wait of `delay` seconds."""
+
+    def __init__(self, first: int, last: int, delay: float = 0.0, pause: float = 0.0):
         self.first = first
         self.last = last
+        self.delay = delay
+        self.pause = pause
 
 
 class PagedJsonReader(DataSourceReader):
@@ -79,21 +85,26 @@ class PagedJsonReader(DataSourceReader):
         self.template = options["url"]
         self.per_page = int(options.get("per_page", 200))
         self.timeout = float(options.get("timeout", 15))
-        self.pause = float(options.get("pause", 0.2))
-        self.pages_per_task = int(options.get("pages_per_partition", 10))
+        self.interval = 1 / float(options.get("requests_per_second", 5))
+        self.tasks = int(options.get("tasks", 4))
         pages = options.get("pages")
-        self.pages = int(pages) if pages is not None else last_page(self.template, self.per_page, self.timeout)
+        self.pages = int(pages) if pages is not None else last_page(self.template, self.per_page, self.timeout, self.interval)
 
     def partitions(self):
-        step = max(1, self.pages_per_task)
-        return [PageRange(p, min(self.pages, p + step - 1)) for p in range(1, self.pages + 1, step)] or [PageRange(1, 0)]
+        step = max(1, -(-self.pages // self.tasks))
+        firsts = range(1, self.pages + 1, step)
+        return [
+            PageRange(p, min(self.pages, p + step - 1), n * self.interval, len(firsts) * self.interval)
+            for n, p in enumerate(firsts)
+        ] or [PageRange(1, 0)]
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
+        time.sleep(partition.delay)
         for page in range(partition.first, partition.last + 1):
             body = fetch(page_url(self.template, page, self.per_page), self.timeout)
             yield (page, body, count_records(body))
-            if self.pause:
-                time.sleep(self.pause)
+            if page < partition.last:
+                time.sleep(partition.pause)
 
 
 class PagedJsonSource(DataSource):

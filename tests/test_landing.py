@@ -1,3 +1,6 @@
+import datetime
+import json
+
 import pytest
 
 from snapshot_lake.plans import landing, refresh
@@ -81,3 +84,38 @@ def test_export_replaces_earlier_result(spark, sf001, scratch_dir):
 def test_json_type_drift_matches_oracle(spark, data_root, tables):
     tables_dir = f"{data_root}/{tables}"
     assert_same(landing.run_json_type_drift(spark, tables_dir), tables_dir, landing.JSON_TYPE_DRIFT_SQL)
+
+
+def test_a_date_landed_again_with_fewer_pages_keeps_none_of_the_old(spark, scratch_dir):
+    from snapshot_lake.sources import bronze
+
+    at = datetime.datetime(2025, 8, 16)
+    schema = "run_date string, page int, landed_at timestamp, body string, object_key string"
+    rows = [(d, p, at, f'[{{"id": "{d}-{p}"}}]', "") for d in ("2025-08-15", "2025-08-16") for p in (1, 2)]
+    bronze.write_pages(spark.createDataFrame(rows, schema), scratch_dir)
+    bronze.write_pages(spark.createDataFrame([rows[2]], schema), scratch_dir)
+    assert sorted((r.run_date, r.page) for r in bronze.read_pages(spark, scratch_dir).collect()) == [
+        ("2025-08-15", 1), ("2025-08-15", 2), ("2025-08-16", 1)
+    ]
+
+
+def test_refresh_again_replaces_the_date_and_names_the_failed_stage(spark, scratch_dir):
+    from snapshot_lake.plans import layers
+
+    at = datetime.datetime(2025, 8, 16)
+    schema = "run_date string, page int, landed_at timestamp, body string, object_key string"
+
+    def pages(date, *states):
+        body = json.dumps([{"id": s, "name": "n", "country": "C", "state": s} for s in states])
+        return spark.createDataFrame([(date, 1, at, body, "")], schema)
+
+    refresh.full_refresh(spark, pages("2025-08-15", "x"), scratch_dir)
+    refresh.full_refresh(spark, pages("2025-08-16", "a", "b"), scratch_dir)
+    report = refresh.full_refresh(spark, pages("2025-08-16", "b"), scratch_dir)
+    assert report.rows == {"bronze_pages": 1, "bronze_records": 1, "silver": 1, "gold": 1}
+    gold = layers.read_gold(spark, report.paths["gold"]).collect()
+    assert sorted((r.ingestion_date, r.state) for r in gold) == [("2025-08-15", "x"), ("2025-08-16", "b")]
+    with pytest.raises(refresh.RefreshFailed, match="'land'"):
+        refresh.full_refresh(spark, pages("2025-08-16", "b"), scratch_dir, "2025-08-17")
+    with pytest.raises(refresh.RefreshFailed, match="'fetch'"):
+        refresh.api_refresh(spark, f"file://{scratch_dir}/none-{{page}}", "2025-08-17", scratch_dir)

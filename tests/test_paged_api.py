@@ -27,9 +27,17 @@ def test_empty_first_page_means_no_pages(scratch_dir):
 def test_pages_are_read_in_parallel_ranges(spark, scratch_dir):
     pages = [[{"id": f"{p}-{i}", "name": "Bräu"} for i in range(3)] for p in range(7)]
     _serve(scratch_dir, pages)
-    df = paged_api.read_pages(spark, f"file://{scratch_dir}/page-{{page}}.json", pages_per_partition=2, pause=0)
+    df = paged_api.read_pages(spark, f"file://{scratch_dir}/page-{{page}}.json", tasks=4, requests_per_second=1000)
     rows = sorted(df.collect(), key=lambda r: r.page)
     assert [r.page for r in rows] == list(range(1, 8))
     assert all(r.records == 3 for r in rows)
     assert json.loads(rows[0].body)[0]["name"] == "Bräu"
     assert df.rdd.getNumPartitions() == 4
+
+
+def test_tasks_share_one_request_rate():
+    reader = paged_api.PagedJsonReader({"url": "", "pages": "10", "tasks": "4", "requests_per_second": "2"})
+    ranges = reader.partitions()
+    assert [(r.first, r.last) for r in ranges] == [(1, 3), (4, 6), (7, 9), (10, 10)]
+    assert [r.delay for r in ranges] == [0, 0.5, 1, 1.5]
+    assert {r.pause for r in ranges} == {2}

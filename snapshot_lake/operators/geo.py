@@ -8,6 +8,10 @@ nearest candidate lies within s, its answer is exact; otherwise the query
 moves on to the next, coarser level.  The coarsest level's block covers the
 whole sphere, so every query is answered exactly.
 
+Where points crowd, as in a dense city, their cells are too full to pair at
+the usual finest level.  Queries in such cells start at finer levels, as many
+as it takes until no cell holds more than `crowd` points.
+
 Points sharing exact coordinates are reduced to the k + 1 smallest ids per
 location before pairing: any other point there is never among anyone's k
 nearest (the same distance with a larger id), so a location holding a huge
@@ -50,7 +54,15 @@ def _neighbour_cells() -> F.Column:
     )
 
 
-def nearest_neighbours(points: DataFrame, k: int = 3, finest: int = 7) -> DataFrame:
+DEEPEST = 14  # cells of about two centimetres
+
+
+def _crowded_cells(reps: DataFrame, level: int, crowd: int) -> DataFrame:
+    cells = _cells(reps, 4.0 ** -level).groupBy("cx", "cy", "cz").agg(F.count(F.lit(1)).alias("n"))
+    return cells.where(F.col("n") > crowd).select("cx", "cy", "cz")
+
+
+def nearest_neighbours(points: DataFrame, k: int = 3, finest: int = 7, crowd: int = 128) -> DataFrame:
     """(id, rank, neighbor_id, distance_km) for points(id, lat, lon); ids unique."""
     ensure_checkpoint_dir(points.sparkSession)
     pts = _unit_vector(points.select("id", F.col("lat").cast("double"), F.col("lon").cast("double"))).checkpoint()
@@ -60,9 +72,16 @@ def nearest_neighbours(points: DataFrame, k: int = 3, finest: int = 7) -> DataFr
     answers = []
     # Cell sides 4^-finest .. 1/4 of the unit sphere's chord, then one level
     # whose block holds every point (cells of side 2).
-    sizes = [4.0 ** -j for j in range(finest, 0, -1)] + [2.0]
-    for s in sizes:
-        q = _cells(pending, s).select("id", "lat", "lon", "x", "y", "z", "cx", "cy", "cz")
+    start = finest
+    while start < DEEPEST and not _crowded_cells(reps, start, crowd).isEmpty():
+        start += 1
+    for level in range(start, -1, -1):
+        s = 4.0 ** -level if level else 2.0
+        asked = pending
+        if level > finest:
+            full = _crowded_cells(reps, level - 1, crowd)
+            asked = _cells(pending, 4.0 ** -(level - 1)).join(full, ["cx", "cy", "cz"], "left_semi")
+        q = _cells(asked, s).select("id", "lat", "lon", "x", "y", "z", "cx", "cy", "cz")
         q = q.select("*", _neighbour_cells().alias("o")).select(
             F.col("id").alias("qid"), F.col("lat").alias("qlat"), F.col("lon").alias("qlon"),
             F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("z").alias("qz"),

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapshot_lake import spec
 from snapshot_lake.operators import analytics
-from snapshot_lake.operators.clean import silver_history
+from snapshot_lake.plans import layers
 from snapshot_lake.plans.daily import SNAPSHOT_DATE, cleaning_sql, gold_of, silver_of
-from snapshot_lake.sources.tables import brewery_records
+from snapshot_lake.plans.lake_tables import lake_tables
 
 SAMPLE_SEED = 42
 
 
+def silver_of_all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return layers.read_silver(spark, lake_tables(spark, tables_dir)["silver"])
+
+
 def run_brewery_type_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.type_share(silver_history(brewery_records(spark, tables_dir)))
+    return analytics.type_share(silver_of_all_dates(spark, tables_dir))
 
 
 def run_country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +42,7 @@ def run_geo_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_approx_distinct_ids_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.distinct_ids_estimate(silver_history(brewery_records(spark, tables_dir)))
+    return analytics.distinct_ids_estimate(silver_of_all_dates(spark, tables_dir))
 
 
 def run_approx_city_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +50,7 @@ def run_approx_city_size_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 
 def run_approx_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.heavy_cities(silver_history(brewery_records(spark, tables_dir)), 0.01)
+    return analytics.heavy_cities(silver_of_all_dates(spark, tables_dir), 0.01)
 
 
 def run_stratified_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

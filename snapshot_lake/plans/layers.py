@@ -108,6 +108,22 @@ def replace_date(df: DataFrame, root: str, ingestion_date: str, buckets: DataFra
     return write_partitioned(df.drop("ingestion_date"), folder, places, replace="all", buckets=buckets)
 
 
+def replace_dates(df: DataFrame, root: str, held: DataFrame) -> None:
+    """Write many dates' Silver or Gold rows in place of all that these dates held before.
+
+    `held` is the table as it is now.  One job writes all dates; only a date
+    that loses a place is written on its own, as a whole.
+    """
+    dates = [r["ingestion_date"] for r in df.select("ingestion_date").distinct().collect()]
+    places = held.where(F.col("ingestion_date").isin(dates)).select(*spec.PARTITION_KEYS)
+    lost = places.subtract(df.select(*spec.PARTITION_KEYS))
+    shrunk = [r["ingestion_date"] for r in lost.select("ingestion_date").distinct().collect()]
+    if len(shrunk) < len(dates):
+        write_partitioned(df.where(~F.col("ingestion_date").isin(shrunk)), root)
+    for d in shrunk:
+        replace_date(df.where(F.col("ingestion_date") == F.lit(d)), root, d)
+
+
 def _date_folder(spark: SparkSession, root: str, ingestion_date: str | None) -> str:
     """The folder to list for one date, so that no other date's files are; the root if there is none."""
     folder = f"{root.rstrip('/')}/ingestion_date={ingestion_date}"

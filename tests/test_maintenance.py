@@ -140,5 +140,21 @@ def test_nearest_matches_brute_force_on_odd_points(spark):
         assert abs(got[key][1] - d) < 1e-6
 
 
+def test_nearest_within_a_crowded_place(spark):
+    import numpy as np
+
+    from snapshot_lake.operators.geo import nearest_neighbours
+
+    rng = np.random.default_rng(5)
+    at = np.concatenate([rng.uniform(0, 0.001, (1500, 2)) + [48.0, 11.0], rng.uniform(0, 1, (50, 2)) + [48.0, 11.0]])
+    df = spark.createDataFrame([(n, float(a), float(b)) for n, (a, b) in enumerate(at)], "id long, lat double, lon double")
+    got = {(r.id, r.rank): r.neighbor_id for r in nearest_neighbours(df, k=2, crowd=100).collect()}
+    phi, lmb = np.radians(at).T
+    h = np.sin((phi[:, None] - phi) / 2) ** 2 + np.cos(phi[:, None]) * np.cos(phi) * np.sin((lmb[:, None] - lmb) / 2) ** 2
+    np.fill_diagonal(h, 9)
+    nearest = np.argsort(h, axis=1)[:, :2]
+    assert got == {(n, r + 1): int(nearest[n, r]) for n in range(len(at)) for r in range(2)}
+
+
 def test_nearest_matches_oracle(spark, sf001):
     assert_same(maintenance.run_nearest_breweries(spark, sf001), sf001, maintenance.NEAREST_BREWERIES_SQL)

@@ -14,8 +14,3 @@ def gold_counts(silver: DataFrame, dims: Sequence[str] = ("ingestion_date", "cou
     """Rows per (date, country, state, type); NULL is a group of its own."""
     counted = silver.groupBy(*dims).agg(F.count(F.lit(1)).alias("breweries_count"))
     return counted.select(*[c for c in spec.GOLD_COLUMNS if c in counted.columns])
-
-
-def rollup(gold: DataFrame, dims: Sequence[str], measure: str = "breweries_count", alias: str = "total") -> DataFrame:
-    """Sum Gold counts up to `dims`."""
-    return gold.groupBy(*dims).agg(F.sum(measure).cast("long").alias(alias))

@@ -30,10 +30,6 @@ def snapshot_dates(df: DataFrame, date_col: str = "ingestion_date") -> DataFrame
     )
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
-    return [left[k].eqNullSafe(right[k]) for k in keys]
-
-
 def totals_trend(gold: DataFrame) -> DataFrame:
     """Per date, country and state: total, total on the previous date, and delta."""
     totals = gold.groupBy("ingestion_date", "country", "state").agg(
@@ -167,14 +163,6 @@ def scd2_step(open_versions: DataFrame, snapshot: DataFrame, date: str) -> tuple
     return closed, kept.unionByName(opened)
 
 
-def scd2_merge(history: DataFrame, snapshot: DataFrame, date: str, last_merged: str | None) -> DataFrame:
-    """The whole history after merging one new date (unchanged if already merged)."""
-    if last_merged is not None and date <= last_merged:
-        return history
-    closed_now, still_open = scd2_step(history.where(F.col("valid_to").isNull()), snapshot, date)
-    return history.where(F.col("valid_to").isNotNull()).select(*SCD2_COLUMNS).unionByName(closed_now).unionByName(still_open)
-
-
 CURRENT_COLUMNS = ["id", *spec.ATTRIBUTE_COLUMNS, "first_seen", "last_seen", "active"]
 
 

@@ -5,14 +5,15 @@ holds the codes of their residual's subspaces and the codes' own error.  Two
 vectors with a cosine of at least t are at most e = sqrt(2 - 2t) apart, and both
 bounds of the search follow from that:
 
-* A query probes every list whose border with its own is so near that a link can
-  cross it.  Of a difference of length e in n dimensions without a preferred
-  direction, e / sqrt(n) falls in the direction of the border; the query allows
-  for `DEVIATIONS` times as much, which one link of 30,000 at the threshold
-  itself exceeds and closer ones never do.
+* A query probes every list whose border with its own is within e / 2 of it.  Of
+  two linked vectors in different lists, at least one lies that near to the
+  border between them and finds the other.  Where only one does, the link is
+  counted for both there.
 * Within a list, the distance from the query to a coded vector, summed from
-  tables, may exceed e by the code's error at most, which loses no pair.  Such
-  pairs are compared by their exact cosine in double precision.
+  tables, may exceed e by the code's error at most.  Such pairs are compared by
+  their exact cosine in double precision.
+
+Neither bound loses a pair.
 
 Equal vectors are one entry.  Long lists meet their queries part by part, and a
 task returns counts and one connecting link per vector, never all pairs.  The
@@ -42,7 +43,6 @@ from snapshot_lake.operators.skew import join_groups
 SAMPLE = 8192
 LIST_LENGTH = 1000
 SUBSPACES, CODES = 8, 64
-DEVIATIONS = 4
 #: Vectors of a list, and queries, that meet in one task.
 PART = 2048
 
@@ -92,14 +92,14 @@ def fit(sample: np.ndarray, vectors: int, threshold: float) -> Index:
     return Index(centres, subspaces, [cluster(residual[:, at], CODES) for at in subspaces], float(np.sqrt(2 - 2 * threshold)))
 
 
-ENTRIES = "list int, is_entry boolean, id long, copies long, vector array<float>, code binary, error double"
+#: `own` is the vector's own list; `probed` has one bit for each list, set where the vector's queries go.
+ENTRIES = "list int, is_entry boolean, id long, copies long, vector array<float>, own int, code binary, probed binary, error double"
 
 
 def index_entries(distinct: DataFrame, index: Index) -> DataFrame:
     """For each of `distinct(id, copies, vector)` its entry in its own list, and a query for each list that it probes."""
     names = [column.split()[0] for column in ENTRIES.split(", ")]
     between = np.sqrt(squared_distances(index.centres, index.centres))
-    across = index.reach * min(1, DEVIATIONS / np.sqrt(index.centres.shape[1]))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for b in batches if b.num_rows):
@@ -110,12 +110,16 @@ def index_entries(distinct: DataFrame, index: Index) -> DataFrame:
             code = np.stack([squared_distances(residual[:, at], b).argmin(axis=1) for at, b in zip(index.subspaces, index.books, strict=True)], 1)
             coded = np.hstack([b[code[:, m]] for m, b in enumerate(index.books)])
             error = np.linalg.norm(residual - coded, axis=1)
-            row, probed = np.nonzero(far - far[np.arange(len(x)), own][:, None] <= 2 * across * between[own] + 1e-9)
+            probes = far - far[np.arange(len(x)), own][:, None] <= index.reach * between[own] + 1e-9  # twice the distance to the border, times `between`
+            row, probed = np.nonzero(probes)
             for lists, rows, is_entry in ((own, np.arange(len(x)), True), (probed, row, False)):
-                codes = [c.tobytes() for c in code.astype(np.uint8)[rows]] if is_entry else [None] * len(rows)
+                packed = (code.astype(np.uint8), np.packbits(probes, axis=1))
+                codes, bits = ([v.tobytes() for v in p] if is_entry else [None] * len(rows) for p in packed)
                 kept = [batch.column(c).take(pa.array(rows)) for c in ("id", "copies", "vector")]
+                own_lists = pa.array(own[rows], pa.int32())
                 yield pa.record_batch(
-                    [pa.array(lists, pa.int32()), pa.array([is_entry] * len(rows)), *kept, pa.array(codes, pa.binary()), pa.array(error[rows])], names
+                    [pa.array(lists, pa.int32()), pa.array([is_entry] * len(rows)), *kept, own_lists, pa.array(codes, pa.binary()), pa.array(bits, pa.binary()), pa.array(error[rows])],
+                    names,
                 )
 
     return distinct.select("id", "copies", "vector").mapInArrow(entries, ENTRIES)
@@ -128,20 +132,25 @@ def _meet(index: Index, threshold: float):
         rows = rows.combine_chunks()
         entries, queries = rows.filter(rows["is_entry"]), rows.filter(pa.compute.invert(rows["is_entry"]))
         ids, links = queries["id"].to_numpy(), Links()
-        counts = np.zeros(len(ids))
+        entry_ids, counts, entry_counts = entries["id"].to_numpy(), np.zeros(len(ids)), np.zeros(len(entries))
         if len(entries) and len(ids):
             centre = index.centres[rows["list"][0].as_py()]
             x, q = (unit(t["vector"].combine_chunks()) for t in (entries, queries))
             codes = np.frombuffer(b"".join(entries["code"].to_pylist()), np.uint8).reshape(len(entries), -1)
-            within, entry_ids, copies = index.reach + entries["error"].to_numpy() + 1e-4, entries["id"].to_numpy(), entries["copies"].to_numpy()
+            probed = np.frombuffer(b"".join(entries["probed"].to_pylist()), np.uint8).reshape(len(entries), -1)
+            within, own = index.reach + entries["error"].to_numpy() + 1e-4, queries["own"].to_numpy()
+            copies, query_copies = entries["copies"].to_numpy(), queries["copies"].to_numpy()
             for start in range(0, len(q), 128):
                 i, j = np.nonzero(index.distances(q[start : start + 128] - centre, codes) <= within)
                 i += start
                 near = (np.concatenate([np.einsum("ij,ij->i", q[i[s : s + 65536]], x[j[s : s + 65536]]) for s in range(0, len(i), 65536)] or [np.empty(0)]) >= threshold) & (ids[i] != entry_ids[j])
                 i, j = i[near], j[near]
                 counts += np.bincount(i, copies[j], len(ids))
+                unseen = (probed[j, own[i] // 8] >> (7 - own[i] % 8) & 1) == 0  # the entry's own queries don't reach this one
+                entry_counts += np.bincount(j[unseen], query_copies[i[unseen]], len(entries))
                 links.add(ids[i], entry_ids[j])
         a, b = links.reduced()
+        ids, counts = np.concatenate([ids, entry_ids]), np.concatenate([counts, entry_counts])
         some = counts > 0
         return pa.table({
             "id": pa.array(np.concatenate([ids[some], a]), pa.int64()),

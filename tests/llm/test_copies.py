@@ -132,6 +132,16 @@ def test_near_vectors_link_as_by_brute_force(spark, monkeypatch):
         assert r.kept == (r.vec_id == r.component_id)
 
 
+def test_near_vectors_that_differ_in_few_directions(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LIST_LENGTH", 40)
+    random = np.random.default_rng(8)
+    x = np.float32(random.normal(size=(1500, 3)) @ random.normal(size=(3, 256))).astype(float)
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), threshold=0.99).collect()
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate(((x @ x.T >= 0.99).sum(axis=1) - 1).tolist()))
+
+
 def test_alike_lines_keep_the_first(spark, monkeypatch):
     monkeypatch.setattr(lines, "PART", 4)
     texts = [f"{prose(1, 60)}\n\nshort\nonly here", prose(2, 60), None, ""]

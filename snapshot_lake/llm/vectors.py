@@ -19,9 +19,9 @@ Equal vectors are one entry.  Long lists meet their queries part by part, and a
 task returns counts and one connecting link per vector, never all pairs.  The
 centroids and code books come from a bounded sample.
 
-Vectors that are null, zero or hold null or non-finite components link with
-nothing; so do rows without an id and vectors of an uncommon number of
-components.
+Vectors of different numbers of components never link, and each number has an
+index of its own.  Vectors that are null, zero or hold null or non-finite
+components link with nothing; so do rows without an id.
 """
 
 from __future__ import annotations
@@ -161,34 +161,38 @@ def _meet(index: Index, threshold: float):
     return meet
 
 
+def _linked(members: DataFrame, threshold: float) -> DataFrame:
+    """(id, n_links, component_id) of `members(id, vector)`, whose vectors have the same number of components."""
+    distinct = members.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
+    index = fit(unit(sample), distinct.count(), threshold)
+    entries = index_entries(distinct, index).checkpoint()
+    sizes = entries.groupBy("list").agg(
+        F.ceil(F.count_if("is_entry") / PART).alias("parts"), F.ceil(F.count_if(~F.col("is_entry")) / PART).alias("query_parts")
+    )
+    sized = entries.join(F.broadcast(sizes), "list")  # one row per list, of which the sample bounds the number
+    own, every = "array(pmod(xxhash64(id), {0}))", "sequence(0, {0} - 1)"
+    dealt = sized.withColumn("part", F.explode(F.expr(f"if(is_entry, {own}, {every})".format("parts")))).withColumn(
+        "query_part", F.explode(F.expr(f"if(is_entry, {every}, {own})".format("query_parts")))
+    )
+    met = dealt.groupBy("list", "part", "query_part").applyInArrow(_meet(index, threshold), "id long, links long, other long").checkpoint()
+    counts = met.groupBy("id").agg(F.sum("links").alias("links"))
+    linked = components(met, "id", "other")
+    named = distinct.join(counts, "id", "left").join(linked, "id", "left").select(
+        "vector", "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
+    )
+    return join_groups(members, named.checkpoint(), "vector", "copies").select("id", "n_links", "component_id")
+
+
 def near_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", threshold: float = 0.95) -> DataFrame:
     """One row per vector: id, n_links to other vectors, component_id (the least id reachable) and kept."""
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<float>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    common = rows.where(finite).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    usable = F.coalesce(F.col("id").isNotNull() & finite & (F.size("vector") == (common["size"] if common else 0)), F.lit(False))
-    alone = rows.where(~usable).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    if common:
-        members = rows.where(usable)
-        distinct = members.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).checkpoint()
-        sample = distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
-        index = fit(unit(sample), distinct.count(), threshold)
-        entries = index_entries(distinct, index).checkpoint()
-        sizes = entries.groupBy("list").agg(
-            F.ceil(F.count_if("is_entry") / PART).alias("parts"), F.ceil(F.count_if(~F.col("is_entry")) / PART).alias("query_parts")
-        )
-        sized = entries.join(F.broadcast(sizes), "list")  # one row per list, of which the sample bounds the number
-        own, every = "array(pmod(xxhash64(id), {0}))", "sequence(0, {0} - 1)"
-        dealt = sized.withColumn("part", F.explode(F.expr(f"if(is_entry, {own}, {every})".format("parts")))).withColumn(
-            "query_part", F.explode(F.expr(f"if(is_entry, {every}, {own})".format("query_parts")))
-        )
-        met = dealt.groupBy("list", "part", "query_part").applyInArrow(_meet(index, threshold), "id long, links long, other long").checkpoint()
-        counts = met.groupBy("id").agg(F.sum("links").alias("links"))
-        linked = components(met, "id", "other")
-        named = distinct.join(counts, "id", "left").join(linked, "id", "left").select(
-            "vector", "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
-        )
-        found = join_groups(members, named.checkpoint(), "vector", "copies")
-        alone = alone.unionByName(found.select("id", "n_links", "component_id"))
-    return alone.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))).withColumnRenamed("id", id)
+    usable, size = F.col("id").isNotNull() & finite, F.size("vector")
+    sizes = [row["size"] for row in rows.where(usable).groupBy(size.alias("size")).count().where("count > 1").orderBy("size").collect()]
+    alone = rows.where(~F.coalesce(usable & size.isin(sizes), F.lit(False)))
+    found = alone.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    for n in sizes:
+        found = found.unionByName(_linked(rows.where(usable & (size == n)), threshold))
+    return found.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))).withColumnRenamed("id", id)

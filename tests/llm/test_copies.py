@@ -142,6 +142,12 @@ def test_near_vectors_that_differ_in_few_directions(spark, monkeypatch):
     assert {r.vec_id: r.n_links for r in found} == dict(enumerate(((x @ x.T >= 0.99).sum(axis=1) - 1).tolist()))
 
 
+def test_vectors_of_each_size_link_among_themselves(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [1.0, 0.0]), (5, [2.0, 0.0]), (6, [1.0]), (7, None)]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (0, 7)}
+
+
 def test_alike_lines_keep_the_first(spark, monkeypatch):
     monkeypatch.setattr(lines, "PART", 4)
     texts = [f"{prose(1, 60)}\n\nshort\nonly here", prose(2, 60), None, ""]

@@ -49,8 +49,21 @@ def normal_tail(z: float) -> float:
 
 
 def at_least(k: int, n: int, p: float) -> float:
-    """The chance of k or more successes in n."""
-    return min(1.0, sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k, min(n, k + 40) + 1)))
+    """The chance of k or more successes in n.
+
+    Terms are summed away from the mean, where they shrink, until they no longer change the sum.
+    """
+    above = k > n * p
+    i = k if above else k - 1
+    if i < 0 or k > n:
+        return float(k <= n)
+    term = math.exp(math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) + i * math.log(p) + (n - i) * math.log1p(-p))
+    total, odds = 0.0, p / (1 - p)
+    while total + term > total:
+        total += term
+        term *= (n - i) / (i + 1) * odds if above else i / (n - i + 1) / odds
+        i += 1 if above else -1
+    return min(1.0, total) if above else max(0.0, 1 - total)
 
 
 def looks_random(value: str, signs: int) -> bool:

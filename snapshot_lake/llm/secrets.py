@@ -9,7 +9,11 @@ keys are written in is tested.  Its encoding is inferred from the signs it uses.
   of correlation between neighbours.
 * Ordinary text hardly ever changes between lower case, upper case, digits and
   other signs within a word.  A string's p-value is the chance that text changes
-  as often, or repeats its signs as rarely.
+  as often, or repeats its signs as rarely.  In runs of letters, which may be
+  names written likeThisOne, the capital that starts a word is one change.
+
+Digits alone, letters of one case and capitalised words change once at most, so that
+nothing tells them from text; they are left out.
 
 A false-discovery rate is then controlled over the whole corpus, separately for
 each class of length, since short strings carry less evidence (the procedure of
@@ -33,9 +37,11 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KEY_LIKE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 KINDS = ["assign", "access", "hex", "random"]
+UNCHANGING = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+WORD_START = re.compile(r"(?<![A-Z])[A-Z](?=[a-z])")
 #: Signs of each encoding, the narrowest first.
-ENCODINGS = [re.compile(p) for p in (r"[0-9a-f]+|[0-9A-F]+", r"[A-Z2-7]+=*", r"[A-Za-z0-9]+", r"[A-Za-z0-9+/_=-]+")]
-SIGNS = [16, 32, 62, 64]
+ENCODINGS = [re.compile(p) for p in (r"[0-9a-f]+|[0-9A-F]+", r"[A-Z2-7]+=*", r"[A-Za-z]+", r"[A-Za-z0-9]+", r"[A-Za-z0-9+/_=-]+")]
+SIGNS = [16, 32, 52, 62, 64]
 CLASSES = str.maketrans({**{c: "a" for c in map(chr, range(97, 123))}, **{c: "A" for c in map(chr, range(65, 91))}, **{c: "0" for c in "0123456789"}})
 #: The chance that text changes its class from one character to the next, and that two of its letters are equal.
 TEXT_CHANGES, TEXT_EQUAL = 0.05, 0.07
@@ -90,7 +96,10 @@ def looks_random(value: str, signs: int) -> bool:
 def text_chance(value: str) -> float:
     """The chance that ordinary text looks as random as this string."""
     n, kinds = len(value), value.translate(CLASSES)
-    changes = at_least(sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)), n - 1, TEXT_CHANGES)
+    changed = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
+    if value.isalpha():
+        changed -= len(WORD_START.findall(value))
+    changes = at_least(changed, n - 1, TEXT_CHANGES)
     pairs = n * (n - 1) / 2
     equal = sum(c * (c - 1) / 2 for c in Counter(value.lower()).values())
     repeats = normal_tail((pairs * TEXT_EQUAL - equal) / math.sqrt(pairs * TEXT_EQUAL * (1 + n * 0.02)))
@@ -104,7 +113,7 @@ def scan(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, fl
     known.sort()
     others = []
     for m in KEY_LIKE.finditer(text):
-        if m[0].isalpha() or m[0].isdigit() or any(s < m.end() and m.start() < e for s, _, e in known):
+        if UNCHANGING.fullmatch(m[0]) or any(s < m.end() and m.start() < e for s, _, e in known):
             continue
         signs = next(n for form, n in zip(ENCODINGS, SIGNS, strict=True) if form.fullmatch(m[0]))
         if looks_random(m[0], signs):

@@ -32,6 +32,10 @@ def normalised(text: Column) -> Column:
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
+def _digest(text: Column) -> Column:
+    return F.sha2(normalised(text), 256)
+
+
 def _filter_hash(text: Column) -> Column:
     """What texts meet by in the filter; full lower-casing can only make more of them meet, and is cheap."""
     return F.xxhash64(F.lower(F.coalesce(text, F.lit(""))))
@@ -49,7 +53,7 @@ def with_suspicion(docs: DataFrame, text: str) -> DataFrame:
 def _verdicts(marked: DataFrame, id: str, text: str) -> DataFrame:
     """One row per document with its digest; suspects are settled by their digest."""
     rows = marked.select(
-        F.col(f"doc.`{id}`").alias("id"), F.sha2(normalised(F.col(f"doc.`{text}`")), 256).alias("text_sha256"), "suspect"
+        F.col(f"doc.`{id}`").alias("id"), _digest(F.col(f"doc.`{text}`")).alias("text_sha256"), "suspect"
     ).checkpoint()
     suspects = rows.where("suspect").drop("suspect")
     groups = suspects.groupBy("text_sha256").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
@@ -70,6 +74,7 @@ def drop_exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text
     """The rows of `docs` that stay, with all their columns; only suspects shuffle."""
     ensure_checkpoint_dir(docs.sparkSession)
     marked = with_suspicion(docs, text)
-    copies = _verdicts(marked.where("suspect"), id, text).where("NOT kept").select(F.col("id").alias("copy_id"))
-    suspects = marked.where("suspect").join(copies, F.col(f"doc.`{id}`").eqNullSafe(F.col("copy_id")), "left_anti")
+    copies = _verdicts(marked.where("suspect"), id, text).where("NOT kept").select(F.col("id").alias("copy_id"), "text_sha256")
+    same = F.col(f"doc.`{id}`").eqNullSafe(F.col("copy_id")) & (_digest(F.col(f"doc.`{text}`")) == F.col("text_sha256"))
+    suspects = marked.where("suspect").join(copies, same, "left_anti")
     return marked.where("NOT suspect").unionByName(suspects).select("doc.*")

@@ -54,6 +54,12 @@ def test_dropping_copies_keeps_all_columns(docs):
     assert sorted(r.doc_id for r in left.collect()) == [2, 3, 4, 6, 7, 9, 10, 11]
 
 
+def test_dropping_copies_keeps_other_texts_of_their_ids(spark):
+    rows = [(None, "a"), (1, "A"), (None, "b"), (None, "B"), (2, "c"), (3, "c"), (2, "d"), (1, "d"), (None, "e")]
+    left = exact_dedup.drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, "A"), (None, "b"), (None, "B"), (3, "c"), (2, "d"), (None, "e")], key=str)
+
+
 def test_exact_duplicates_equal_their_statement(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     got = queries.run_exact_duplicates(spark, tables).collect()

@@ -15,6 +15,7 @@ be met and is reported as an error.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,11 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapshot_lake.lake import ensure_checkpoint_dir
 from snapshot_lake.llm.features import STRUCTURE, Sparse, text_blocks, text_features
 
 BITS = 18
-#: Labelled documents that the classifier is fitted on, at most.
-SAMPLE = 6000
+#: Labelled documents that the classifier is fitted on, dealt over the domains by their shares, and the least for each domain that has as many.
+SAMPLE, LEAST = 6000, 200
 EPOCHS = 10
 BATCH = 32
 WORD_VALUE = 0.25
@@ -51,11 +53,24 @@ def _presence(x: Sparse) -> Sparse:
     return x._replace(value=np.where(x.feature < 1 << BITS, np.float32(WORD_VALUE), x.value))
 
 
+def draw(known: DataFrame) -> DataFrame:
+    """A sample of `known(labelled_id, domain)` with rows of every domain, and the weight that gives each domain its true share."""
+    sizes = {row["domain"]: row["count"] for row in known.groupBy("domain").count().collect()}
+    total, drawn = sum(sizes.values()), []
+    for domain, size in sorted(sizes.items()):
+        rows = min(size, max(LEAST, round(SAMPLE * size / total)))
+        weight = size / total * min(SAMPLE, total) / rows
+        of = known.where(F.col("domain") == domain).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(rows)
+        drawn.append(of.withColumn("weight", F.lit(weight)))
+    return reduce(DataFrame.unionByName, drawn, known.limit(0).withColumn("weight", F.lit(1.0)))
+
+
 def fit_domains(docs: DataFrame, labelled: DataFrame, id: str = "doc_id", text: str = "text") -> Domains:
     """Learn the domains of `labelled(id, domain)` from the texts of those documents."""
-    known = labelled.select(F.col(id).alias("labelled_id"), "domain").where("labelled_id IS NOT NULL AND domain IS NOT NULL")
-    drawn = known.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(SAMPLE)
+    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id).alias("labelled_id"), F.col(text).alias("text"))
+    known = labelled.select(F.col(id).alias("labelled_id"), "domain").where("labelled_id IS NOT NULL AND domain IS NOT NULL")
+    drawn = draw(known.join(texts.select("labelled_id"), "labelled_id", "left_semi").checkpoint())
 
     def rows(batches):
         for batch in batches:
@@ -64,21 +79,23 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, id: str = "doc_id", text:
                 x = _presence(text_features(block, BITS)[0])
                 ends = pa.array(np.searchsorted(x.owner, np.arange(block.texts + 1)), pa.int32())
                 lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (x.feature.astype(np.int32), x.value)]
-                yield pa.record_batch([batch.column("domain").slice(at, block.texts), *lists], ["domain", "feature", "value"])
+                own = [batch.column(c).slice(at, block.texts) for c in ("domain", "weight")]
+                yield pa.record_batch([*own, *lists], ["domain", "weight", "feature", "value"])
                 at += block.texts
 
-    sample = texts.join(F.broadcast(drawn), "labelled_id").select("domain", "text")
-    table = sample.mapInArrow(rows, "domain string, feature array<int>, value array<float>").toArrow()
+    sample = texts.join(F.broadcast(drawn), "labelled_id").select("domain", "weight", "text")
+    table = sample.mapInArrow(rows, "domain string, weight double, feature array<int>, value array<float>").toArrow()
     names, y = np.unique(table["domain"].to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
     weights, bias = np.zeros(((1 << BITS) + len(STRUCTURE), len(names)), np.float32), np.zeros(len(names), np.float32)
     seen, random = np.full(weights.shape, 1e-4, np.float32), np.random.default_rng(7)
+    share = table["weight"].to_numpy().astype(np.float32)[:, None]
     features, values = (table[c].combine_chunks() for c in ("feature", "value"))
     for _ in range(EPOCHS):
         order = random.permutation(len(y))
         for part in (order[i : i + BATCH] for i in range(0, len(y), BATCH)):
             f, v = features.take(pa.array(part)), values.take(pa.array(part))
             x = Sparse(np.repeat(np.arange(len(part)), f.value_lengths()), f.flatten().to_numpy(), v.flatten().to_numpy())
-            off = Domains(list(names), bias, weights).posterior(x) - np.eye(len(names), dtype=np.float32)[y[part]]
+            off = share[part] * (Domains(list(names), bias, weights).posterior(x) - np.eye(len(names), dtype=np.float32)[y[part]])
             bias -= 0.05 * off.mean(axis=0)
             by = np.argsort(x.feature, kind="stable")
             used, starts = np.unique(x.feature[by], return_index=True)

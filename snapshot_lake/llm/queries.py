@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshot_lake.lake import run_folder
-from snapshot_lake.llm import bpe, exact_dedup, language, lines, mixing, quality, secrets, simhash, vectors, warc
+from snapshot_lake.llm import bpe, exact_dedup, language, licenses, lines, mixing, quality, search, secrets, simhash, vectors, warc
 from snapshot_lake.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -128,3 +128,28 @@ def run_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans")
     )
+
+
+def run_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every document names or quotes.
+
+    The score is the greatest part that the document holds of a template; a
+    phrase that names a license is held whole.
+    """
+    found = licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+    starts, named, quoted = F.col("phrases.start"), F.col("phrases.label"), F.col("matches.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, quoted)), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("matches.containment"), F.lit(0.0))).alias("score"),
+    )
+
+
+def run_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best by its words."""
+    return search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

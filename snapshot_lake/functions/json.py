@@ -19,15 +19,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _whole_array(body: Column, element: str) -> Column:
-    """The text parsed as one JSON array, or NULL when it holds anything else or more.
+def _end_mark(text: Column) -> Column:
+    """A text that stands behind the parsed one: its digest, which it can't hold itself."""
+    return F.md5(text.cast("binary"))
 
-    The array is read as a field with another one after it, which is only
-    reached when the array is complete and nothing follows it.
+
+def _whole_array(body: Column, parsed: Column, element: str) -> Column:
+    """The text `parsed` of a body as one JSON array, or NULL when it holds anything else or more.
+
+    It is read as the first of two arrays, the second with the end mark, which
+    only comes second when the first is complete and nothing follows it.
     """
-    wrapped = F.concat(F.lit('{"page":'), body, F.lit(',"whole":true}'))
-    parsed = F.from_json(wrapped, f"page array<{element}>, whole boolean", STRICT)
-    return F.when(body.rlike(r"^\s*\[") & parsed["whole"], parsed["page"])
+    mark = F.concat(F.lit(',[{"id":"'), _end_mark(body), F.lit('"}]]'))
+    pair = F.from_json(F.concat(F.lit("["), parsed, mark), f"array<array<{element}>>", STRICT)
+    end = F.get(F.get(pair, 1), 0)["id"].cast("string")
+    return F.when(body.rlike(r"^\s*\[") & (F.size(pair) == 2) & (end == _end_mark(body)), F.get(pair, 0))
 
 
 def page_elements(body: Column | str) -> Column:
@@ -37,23 +43,24 @@ def page_elements(body: Column | str) -> Column:
     absent field are NULL; unknown fields are dropped.  A body that is not a
     JSON array (truncated, an object, junk, an array with text after it) gives NULL.
     """
-    return _whole_array(F.regexp_replace(_col(body), NUMBER_VALUE, '$1"$2"'), spec.BRONZE_SCHEMA.simpleString())
+    body = _col(body)
+    return _whole_array(body, F.regexp_replace(body, NUMBER_VALUE, '$1"$2"'), spec.BRONZE_SCHEMA.simpleString())
 
 
 def page_element_values(body: Column | str) -> Column:
     """The page's elements as maps from field name to JSON value (VARIANT), or NULL."""
-    return _whole_array(_col(body), "map<string,variant>")
+    return _whole_array(_col(body), _col(body), "map<string,variant>")
 
 
 def json_value(text: Column | str) -> Column:
     """The text parsed as exactly one JSON value (VARIANT), or NULL.
 
-    It is read as an array's first element with the text's length after it,
-    which only comes second when the value is complete and nothing follows it.
+    It is read as an array's first element with the end mark after it, which
+    only comes second when the value is complete and nothing follows it.
     """
     text = _col(text)
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), F.length(text), F.lit("]")), "array<variant>", STRICT)
-    closed = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, 1), "$", "int") == F.length(text))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), _end_mark(text), F.lit('"]')), "array<variant>", STRICT)
+    closed = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, 1), "$", "string") == _end_mark(text))
     return F.when(closed, F.get(pair, 0))
 
 

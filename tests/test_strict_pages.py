@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from snapshot_lake.functions.json import page_elements
+from snapshot_lake.functions.json import json_value, page_element_values, page_elements
 from snapshot_lake.functions.text import is_iso_date, parse_decimal
 from snapshot_lake.operators.graph import components
 from snapshot_lake.plans import landing
@@ -29,6 +29,12 @@ PAGES = "object_key string, run_date string, page int, landed_at timestamp, body
         ("[{'id':'b'}]", None),
         ('[{"id":"b","latitude":1.', None),
         ('{"id":"b"}', None),
+        ('[{"id":"a"}],"page":[{"id":"b"}]', None),
+        ('[{"id":"a"}],"x":1', None),
+        ('[{"id":"a"}],[{"id":"b"}]', None),
+        ('[],[{"id":"24"}]] and so', None),
+        ("", None),
+        (None, None),
     ],
 )
 def test_only_whole_arrays_are_pages(spark, body, latitudes):
@@ -36,6 +42,18 @@ def test_only_whole_arrays_are_pages(spark, body, latitudes):
     assert (found if found is None else [r.latitude for r in found]) == latitudes
 
 
+def test_both_readers_of_pages_take_the_same_bodies(spark):
+    bodies = ['[{"id":"a"},{"id":null}]', "[]", '[{"id":"a"}],"page":[{"id":"b"}]', '[{"id":"a"}],"x":1', '[{"id":"a"}', '[{"id":{"x":[1]}}]', None]
+    found = spark.createDataFrame([(b,) for b in bodies], "body string").select(F.size(page_elements("body")), F.size(page_element_values("body")))
+    assert [tuple(r) for r in found.collect()] == [(2, 2), (0, 0), (None, None), (None, None), (None, None), (1, 1), (None, None)]
+
+
+def test_a_value_with_more_behind_it_is_none(spark):
+    bodies = ['{"a":1}', ' "x" ', '{"a":1},5', '1,"x"] more', "", None]
+    found = spark.createDataFrame([(b,) for b in bodies], "body string").select(json_value("body").isNotNull().alias("ok"))
+    assert [r.ok for r in found.collect()] == [True, True, False, False, False, False]
+
+
 def test_a_tampered_manifest_does_not_match(spark):
     rows = [("k", "2025-08-16", p, dt.datetime(2025, 8, 16), b) for p, b in enumerate(['[{"id":"a"},{"id":"b"}]', "[]", "[1"])]
     pages = spark.createDataFrame(rows, PAGES)

@@ -4,6 +4,7 @@
     python -m snapshot_lake gold    --silver-root S --gold-root G [--ingestion-date D] [--format parquet|delta]
     python -m snapshot_lake refresh --pages P --base B [--run-date D]
     python -m snapshot_lake api-refresh --url U --run-date D --base B [--per-page N] [--requests-per-second R]
+    python -m snapshot_lake period-refresh --pages P --base B --first D --last D
     python -m snapshot_lake backfill --records R --silver-root S --gold-root G
 
 Each job prints one JSON line with what it wrote.
@@ -41,6 +42,11 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("--base", required=True)
     a.add_argument("--per-page", dest="per_page", type=int, default=200)
     a.add_argument("--requests-per-second", dest="requests_per_second", type=float, default=5)
+    q = sub.add_parser("period-refresh", help="Refresh every calendar day of a period from landed pages")
+    q.add_argument("--pages", required=True)
+    q.add_argument("--base", required=True)
+    q.add_argument("--first", required=True)
+    q.add_argument("--last", required=True)
     b = sub.add_parser("backfill", help="Rebuild Silver and Gold for every date")
     b.add_argument("--records", required=True)
     b.add_argument("--silver-root", dest="silver_root", required=True)
@@ -74,6 +80,10 @@ def main(argv: list[str] | None = None) -> dict:
             spark, args.url, args.run_date, args.base, args.per_page, requests_per_second=args.requests_per_second
         )
         out = {"run_date": rep.run_date, "rows": rep.rows}
+    elif args.job == "period-refresh":
+        reports = refresh.period_refresh(spark, spark.read.parquet(args.pages), args.base, args.first, args.last)
+        ended_early = [d for d, rep in reports.items() if "silver" not in rep.rows]
+        out = {"rows": {d: rep.rows for d, rep in reports.items()}, "ended_early": ended_early}
     else:
         silver = jobs.silver_backfill(spark, spark.read.parquet(args.records), args.silver_root)
         gold = jobs.gold_backfill(spark, args.silver_root, args.gold_root)

@@ -42,6 +42,21 @@ def normalize_name(c: Column | str) -> Column:
     return F.trim(collapsed)
 
 
+def to_folder(c: Column | str) -> Column:
+    """A partition value as its folder is named: '' becomes '~', since Spark stores it like NULL.
+
+    A value of tildes alone gets one more, so that `from_folder` restores every value.
+    """
+    c = _col(c)
+    return F.when(c.rlike(r"^~*\z"), F.concat(c, F.lit("~"))).otherwise(c)
+
+
+def from_folder(c: Column | str) -> Column:
+    """The partition value that `to_folder` stored."""
+    c = _col(c)
+    return F.when(c.rlike(r"^~+\z"), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
+
+
 def zero_pad(c: Column | str, width: int = 4) -> Column:
     """Zero-pad a number to at least `width` digits; longer numbers stay whole."""
     return F.format_string(f"%0{width}d", _col(c))

@@ -9,7 +9,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -49,8 +53,40 @@ def layer_paths(base: str) -> dict[str, str]:
     return {layer: f"{base}/{layer}" for layer in ("bronze", "manifests", "silver", "gold", "quarantine")}
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked of the path's Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    fs, p = _file_system(spark, path)
+    return bool(fs.exists(p))
+
+
+def partition_folders(spark: SparkSession, root: str, key: str) -> dict[str, str]:
+    """The values of a table's first partition column that hold anything, with their folders.
+
+    Lists the folders right below the root, and of each no more than its first
+    one, but no data file: the work follows the number of values, such as dates.
+    """
+    fs, p = _file_system(spark, root)
+    if not fs.exists(p):
+        return {}
+    found = [s.getPath() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith(f"{key}=")]
+    return {unquote(f.getName().split("=", 1)[1]): str(f) for f in found if _has_folders(fs, f)}
+
+
+def _has_folders(fs, path) -> bool:
+    below = fs.listStatusIterator(path)
+    while below.hasNext():
+        if below.next().isDirectory():
+            return True
+    return False
+
+
+def at_once(spark: SparkSession, jobs: Iterable[Callable[[], object]], threads: int = 8) -> None:
+    """Run independent Spark jobs side by side, so that small ones don't wait for each other."""
+    with ThreadPoolExecutor(threads) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
+            running.result()

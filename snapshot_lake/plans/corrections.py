@@ -67,12 +67,12 @@ def catch_up(spark: SparkSession, records: DataFrame, base: str) -> DataFrame:
     silver = spark.read.parquet(f"{work}/silver")
     gold_counts(silver).write.parquet(f"{work}/gold")
     gold = spark.read.parquet(f"{work}/gold")
-    held = layers.read_gold(spark, paths["gold"])
+    held = layers.scan_dates(spark, paths["gold"], spec.GOLD_SCHEMA, lambda d: d in dates)
     late_rows = spark.createDataFrame([(r["run_date"], r["late_rows"]) for r in found], "ingestion_date string, late_rows bigint")
-    _changes(held.where(F.col("ingestion_date").isin(dates)), gold).join(late_rows, "ingestion_date").write.parquet(f"{work}/report")
+    _changes(held, gold).join(late_rows, "ingestion_date").write.parquet(f"{work}/report")
 
-    layers.replace_dates(silver, paths["silver"], layers.read_silver(spark, paths["silver"]))
-    layers.replace_dates(gold, paths["gold"], held)
+    layers.replace_dates(silver, paths["silver"], dates, layers.file_buckets(silver, spec.PARTITION_KEYS))
+    layers.replace_dates(gold, paths["gold"], dates)
     ends = spark.createDataFrame([(r["built_until"], r["run_date"]) for r in found], BUILDS_SCHEMA)
     ends.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingestion_date").parquet(log)
     return spark.read.parquet(f"{work}/report").select("ingestion_date", "late_rows", "silver_before", "silver_after", "changed_groups")

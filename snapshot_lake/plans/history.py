@@ -179,8 +179,7 @@ def run_current_breweries_upsert(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_date_bounded_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows of 2025-08-05 through 2025-08-10, reading only those dates."""
-    silver = layers.read_silver(spark, _silver_written(spark, tables_dir))
-    return catalog.bounded_scan(silver, RANGE_LO, RANGE_HI)
+    return layers.read_silver_between(spark, _silver_written(spark, tables_dir), RANGE_LO, RANGE_HI)
 
 
 def _run_tag() -> str:

@@ -8,6 +8,7 @@ the Spark driver.
 from __future__ import annotations
 
 import argparse
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 
 from snapshot_lake import spec
 from snapshot_lake.functions.text import is_iso_date
+from snapshot_lake.lake import partition_folders
 from snapshot_lake.operators.aggregate import gold_counts
 from snapshot_lake.operators.clean import silver_history, silver_partition_weights, silver_rows, silver_transform
 from snapshot_lake.plans import layers
-from snapshot_lake.sources.listing import SnapshotNotFound, list_files, require_latest
+from snapshot_lake.sources.listing import SnapshotNotFound
 
 
 @dataclass
@@ -37,10 +39,14 @@ def latest_run_date(records: DataFrame) -> str:
 
 
 def latest_silver_date(spark: SparkSession, silver_root: str) -> str:
-    """Greatest ingestion_date folder of a Silver table, from Spark's file listing."""
-    files = list_files(spark, silver_root, "*.parquet")
-    date, _ = require_latest(files, "object_key", "ingestion_date=", "d", silver_root)
-    return date
+    """Greatest ingestion_date of a Silver table, from its folders; no data file is listed."""
+    held = partition_folders(spark, silver_root, "ingestion_date")
+    if not held:
+        raise SnapshotNotFound(f"no snapshot folder under {silver_root}")
+    dated = [d for d in held if re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", d)]
+    if not dated:
+        raise SnapshotNotFound(f"no well-formed YYYY-MM-DD snapshot folder under {silver_root}")
+    return max(dated)
 
 
 def bronze_to_silver(
@@ -80,17 +86,11 @@ def silver_to_gold(
     return JobResult(d, n, {d: n})
 
 
-def rows_per_date(spark: SparkSession, root: str, reader=layers.read_silver) -> dict[str, int]:
-    """Row count per ingestion_date of a written table (one row per date)."""
-    df = reader(spark, root)
-    return {r["ingestion_date"]: r["n"] for r in df.groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-
 def silver_backfill(spark: SparkSession, records: DataFrame, silver_root: str) -> JobResult:
     """Rebuild Silver for every well-formed run date in one distributed pass."""
     buckets = layers.file_buckets(silver_partition_weights(records), spec.PARTITION_KEYS)
-    n = layers.write_silver(silver_history(records), silver_root, buckets=buckets)
-    return JobResult(None, n, rows_per_date(spark, silver_root))
+    counts = layers.write_counted(silver_history(records), silver_root, spec.PARTITION_KEYS, buckets=buckets)
+    return JobResult(None, sum(counts.values()), counts)
 
 
 def gold_backfill(spark: SparkSession, silver_root: str, gold_root: str, fmt: str = "parquet") -> JobResult:

@@ -38,7 +38,7 @@ def lake_inventory(listing: DataFrame) -> DataFrame:
 
 def small_files(listing: DataFrame, bucket: str, dataset: str, target: int = TARGET_FILE_BYTES) -> DataFrame:
     """Silver partitions with two or more data files whose mean size is under target."""
-    pattern = "^" + re.escape(dataset) + r"/ingestion_date=([^/]*)/country=([^/]*)/state=([^/]*)/[^/]*\.parquet$"
+    pattern = "^" + re.escape(dataset) + r"/ingestion_date=([^/]*)/country=([^/]*)/state=([^/]*)/[^/]*\.parquet\z"
     key = F.col("object_key")
     files = listing.where((F.col("bucket") == F.lit(bucket)) & key.rlike(pattern)).select(
         F.regexp_extract(key, pattern, 1).alias("ingestion_date"),

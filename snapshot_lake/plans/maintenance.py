@@ -30,7 +30,7 @@ def compact(spark: SparkSession, source_root: str, target_root: str, max_files:
         df = df.repartition(tasks, *keys, salt)
     else:
         df = df.repartition(tasks, *keys)
-    obs_rows = layers.write_partitioned(df, target_root, keys, replace="all", name="compaction")
+    obs_rows = layers.write_partitioned(df, target_root, keys, replace="all")
     return obs_rows
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapshot_lake import spec
+from snapshot_lake.functions.text import from_folder, to_folder
 from snapshot_lake.lake import run_folder
 from snapshot_lake.operators import quality
 from snapshot_lake.plans import jobs
@@ -14,6 +15,7 @@ from snapshot_lake.sources.tables import brewery_records
 def write_quarantine(records: DataFrame, root: str) -> DataFrame:
     """Write rows that break basic rules, with all columns and reasons; return the rest."""
     fit, bad = quality.split_records(records)
+    bad = bad.withColumn("run_date", to_folder("run_date"))
     bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(root)
     return fit
 
@@ -28,7 +30,7 @@ def run_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     fit = write_quarantine(records, f"{root}/rejected")
     jobs.bronze_to_silver(spark, fit, f"{root}/silver")
     back = spark.read.schema(quality.split_records(records)[1].schema).parquet(f"{root}/rejected")
-    return back.select(
+    return back.withColumn("run_date", from_folder("run_date")).select(
         "run_date", "page", "landed_at", "id", "name", "country", "longitude", "latitude", "updated_at", "reasons"
     )
 

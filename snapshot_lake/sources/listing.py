@@ -27,7 +27,7 @@ def folder_values(keys: DataFrame, key_col: str, prefix: str, require_rest: bool
     With `require_rest`, keys that end right after the value (no further '/')
     are ignored, so a stray object named like a folder does not count.
     """
-    tail = "/" if require_rest else "(/|$)"
+    tail = "/" if require_rest else r"(/|\z)"
     pattern = "^" + re.escape(prefix) + "([^/]*)" + tail
     k = F.col(key_col)
     return keys.where(k.startswith(prefix) & k.rlike(pattern)).select(
@@ -63,20 +63,25 @@ def require_latest(
     return stats[out_col], latest_folder(keys, key_col, prefix, out_col, require_rest)
 
 
-def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Paths of all files under `root`, relative to it, listed by Spark.
+def list_files(spark: SparkSession, root: str, glob: str | None = None, folders: list[str] | None = None) -> DataFrame:
+    """Paths of all files under `root`, or only under some of its folders, relative to it and listed by Spark.
 
     binaryFile with only the path selected lists files without reading them.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(root).select("path")
+    df = reader.load(folders or root).select("path")
     base = root.rstrip("/")
     rel = F.regexp_replace(F.col("path"), "^.*?" + re.escape(base.split(":", 1)[-1].lstrip("/")) + "/", "")
     return df.select(rel.alias("object_key"))
 
 
+def folder_value(name: F.Column) -> F.Column:
+    """A partition value from the name of its folder, where Spark writes some characters as %XX."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def latest_in_listing(
     listing: DataFrame, bucket: str, dataset: str, partition: str, out_col: str, require_rest: bool = True
 ) -> tuple[str, DataFrame]:
@@ -89,7 +94,7 @@ def latest_in_listing(
 
 def latest_complete_run_date(listing: DataFrame, bucket: str, dataset: str) -> DataFrame:
     """Greatest well-formed run date whose folder holds `manifest.json` (maybe no row)."""
-    pattern = "^" + re.escape(f"{dataset}/run_date=") + "([0-9]{4}-[0-9]{2}-[0-9]{2})/manifest\\.json$"
+    pattern = "^" + re.escape(f"{dataset}/run_date=") + "([0-9]{4}-[0-9]{2}-[0-9]{2})/manifest\\.json\\z"
     k = F.col("object_key")
     found = listing.where((F.col("bucket") == F.lit(bucket)) & k.rlike(pattern)).select(
         F.regexp_extract(k, pattern, 1).alias("d")

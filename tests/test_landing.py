@@ -115,7 +115,7 @@ def test_refresh_again_replaces_the_date_and_names_the_failed_stage(spark, scrat
     assert report.rows == {"bronze_pages": 1, "bronze_records": 1, "silver": 1, "gold": 1}
     gold = layers.read_gold(spark, report.paths["gold"]).collect()
     assert sorted((r.ingestion_date, r.state) for r in gold) == [("2025-08-15", "x"), ("2025-08-16", "b")]
-    with pytest.raises(refresh.RefreshFailed, match="'land'"):
+    with pytest.raises(refresh.RefreshFailed, match="'silver'.*no records of 2025-08-17"):
         refresh.full_refresh(spark, pages("2025-08-16", "b"), scratch_dir, "2025-08-17")
     with pytest.raises(refresh.RefreshFailed, match="'fetch'"):
         refresh.api_refresh(spark, f"file://{scratch_dir}/none-{{page}}", "2025-08-17", scratch_dir)

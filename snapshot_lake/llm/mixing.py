@@ -3,10 +3,14 @@
 Documents belong to domains softly: a classifier, fitted on a table that labels
 some of them, gives every document a probability for each domain.  A document
 repeated r times then adds r x tokens x probability to each domain.  The rates r
-start at 1 and move by projected gradient steps, scaled by the domains' own
-overlap, until the expected totals match the targets or no rate above zero can
-bring them closer.  A step depends on one number per domain, so every pass sums
-the domains in all tasks and returns only those sums.
+start at 1 and move against the gradient of the squared distance from the
+targets, projected to what is not below zero, until no step lowers it any more.
+A step is one number per domain and all steps add up before the projection, so
+the rates are known by their sum, and every pass over the documents returns only
+sums over domains.  Steps are scaled by the overlap of the domains among the
+documents that still count, which takes a few passes instead of hundreds.  Where
+no rates can meet the targets, the closest shares are reached and a warning
+names what remains.
 
 Tokens are words between white space.  Null texts count as empty and have the
 rate that their probabilities give; a domain without labelled documents can't
@@ -15,6 +19,7 @@ be met and is reported as an error.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 from typing import NamedTuple
 
@@ -32,8 +37,10 @@ SAMPLE, LEAST = 6000, 200
 EPOCHS = 10
 BATCH = 32
 WORD_VALUE = 0.25
-MAX_STEPS = 40
-TOLERANCE = 1e-6
+#: How much rates near 1 count against the squared distance from the targets; it settles which of many exact rates are taken.
+NEARNESS = 1e-7
+#: Greatest distance of a domain's share from its target that goes without a warning.
+TOLERANCE = 1e-3
 
 
 class Domains(NamedTuple):
@@ -124,52 +131,73 @@ def membership(text: Column, domains: Domains) -> Column:
     return soft(text)
 
 
-def rate(posterior: Column, steps: list[np.ndarray]) -> Column:
-    """The rate of a document after these steps of the projected gradient."""
-    found = F.lit(1.0)
-    for step in steps:
-        moved = sum((posterior[k] * float(s) for k, s in enumerate(step)), F.lit(0.0))
-        found = F.greatest(F.lit(0.0), found - moved)
-    return found
+class Rates(NamedTuple):
+    moved: np.ndarray  # the sum of all steps, one number per domain
+    shares: np.ndarray  # what each domain then holds of the present total
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray) -> list[np.ndarray]:
-    """Steps that bring the expected tokens of `members(tokens, posterior)` to shares of their present total."""
-    k = len(targets)
+def rate(posterior: Column, rates: Rates) -> Column:
+    """The rate of a document after all steps of the projected gradient."""
+    moved = sum((posterior[k] * float(m) for k, m in enumerate(rates.moved)), F.lit(0.0))
+    return F.greatest(F.lit(0.0), 1.0 - moved)
+
+
+def fit_rates(members: DataFrame, targets: np.ndarray) -> Rates:
+    """Rates that bring the expected tokens of `members(tokens, posterior)` as close to these shares of their total as can be."""
+    k, targets = len(targets), np.asarray(targets, float)
     p = [F.col("posterior")[i] for i in range(k)]
-    overlap = members.agg(*(F.sum(F.col("tokens") * p[i] * p[j]) for i in range(k) for j in range(k))).first()
-    overlap = np.array([x or 0.0 for x in overlap]).reshape(k, k)
-    total = overlap.sum()
+    total = float(members.agg(F.sum("tokens")).first()[0] or 0)
     if not total:
-        return []
-    inverse, steps, before = np.linalg.pinv(overlap / total), [], np.inf
-    while len(steps) < MAX_STEPS:
-        weight = F.col("tokens") * rate(F.col("posterior"), steps)
-        sums = np.array(members.agg(*(F.sum(weight * x) for x in p)).first(), float)
-        off = sums / total - targets
-        error = float(np.abs(off).max())
-        if error < TOLERANCE or error > before * 0.999:
-            break
-        before = error
-        steps.append(inverse @ off)
-    return steps
+        return Rates(np.zeros(k), np.zeros(k))
+
+    def measure(moved: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """The objective after these steps, its gradient, the overlap of domains that still counts, and their shares."""
+        held = members.select("tokens", "posterior", rate(F.col("posterior"), Rates(moved, moved)).alias("r"))
+        counted = F.when(F.col("r") > 0, F.col("tokens")).otherwise(0)
+        sums = [F.sum(F.col("tokens") * F.col("r") * x) for x in (F.col("r"), *p)]
+        row = np.array(held.agg(*sums, *(F.sum(counted * x * y) for x in p for y in p)).first(), float) / total
+        objective = row[0] / 2 + targets @ moved + NEARNESS / 2 * moved @ moved
+        return objective, targets - row[1 : k + 1] + NEARNESS * moved, row[k + 1 :].reshape(k, k), row[1 : k + 1]
+
+    moved = np.zeros(k)
+    objective, gradient, overlap, shares = measure(moved)
+    while True:
+        step = np.linalg.solve(overlap + NEARNESS * np.eye(k), gradient)
+        expected, part = gradient @ step, 1.0
+        if expected <= 1e-15:
+            return Rates(moved, shares)
+        found = measure(moved - step)
+        while found[0] > objective - 1e-4 * part * expected:
+            part /= 2
+            if part < 1e-9:  # nothing is left to gain but rounding errors
+                return Rates(moved, shares)
+            found = measure(moved - part * step)
+        moved = moved - part * step
+        objective, gradient, overlap, shares = found
 
 
 class Mixture(NamedTuple):
     domains: Domains
-    steps: list[np.ndarray]
+    rates: Rates
+    members: DataFrame  # id, tokens and posterior of the documents that it was fitted on
 
 
 def fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id: str = "doc_id", text: str = "text") -> Mixture:
     """Learn the domains and the rates that give each its share `targets[domain]` of the tokens."""
     domains = fit_domains(docs, labelled, id, text)
+    scored = docs.select(F.col(id).alias("id"), membership(F.col(text), domains).alias("m"))
+    members = scored.select("id", "m.tokens", "m.posterior").checkpoint()
     if set(domains.names) != set(targets):
-        if docs.isEmpty():
-            return Mixture(domains, [])
+        if members.isEmpty():
+            return Mixture(domains, Rates(np.zeros(0), np.zeros(0)), members)
         raise ValueError(f"targets are for {sorted(targets)}, labelled documents for {domains.names}")
     wanted = np.array([targets[name] for name in domains.names])
-    members = docs.select(membership(F.col(text), domains).alias("m")).select("m.*").checkpoint()
-    return Mixture(domains, fit_rates(members, wanted / wanted.sum()))
+    wanted = wanted / wanted.sum()
+    rates = fit_rates(members, wanted)
+    if np.abs(rates.shares - wanted).max() > TOLERANCE and rates.shares.any():
+        reached = ", ".join(f"{name} {share:.4f} for {target:.4f}" for name, share, target in zip(domains.names, rates.shares, wanted, strict=True))
+        warnings.warn(f"no rates meet the target shares; the closest are: {reached}", stacklevel=2)
+    return Mixture(domains, rates, members)
 
 
 def copies(rate: Column, id: Column, seed: int = 1) -> Column:
@@ -178,11 +206,10 @@ def copies(rate: Column, id: Column, seed: int = 1) -> Column:
     return F.floor(rate + draw).cast("int")
 
 
-def weigh(docs: DataFrame, mixture: Mixture, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: id, tokens, probability of each domain (a map), rate and copies."""
-    found = docs.select(F.col(id).alias("id"), membership(F.col(text), mixture.domains).alias("m"))
+def weigh(mixture: Mixture, id: str = "doc_id") -> DataFrame:
+    """One row per document that the mixture was fitted on: id, tokens, probability of each domain (a map), rate and copies."""
     names = F.array(*(F.lit(n) for n in mixture.domains.names))
-    rated = found.select("id", "m.tokens", "m.posterior", rate(F.col("m.posterior"), mixture.steps).alias("rate"))
+    rated = mixture.members.withColumn("rate", rate(F.col("posterior"), mixture.rates))
     return rated.select(
         F.col("id").alias(id), "tokens", F.map_from_arrays(names, "posterior").alias("domains"), "rate", copies(F.col("rate"), F.col("id")).alias("copies")
     )
@@ -192,5 +219,5 @@ def mix(docs: DataFrame, mixture: Mixture, id: str = "doc_id", text: str = "text
     """The rows of `docs`, with all their columns, each as often as its rate says."""
     rows = docs.select(F.struct("*").alias("doc"))
     weighed = rows.withColumn("m", membership(F.col(f"doc.`{text}`"), mixture.domains))
-    taken = copies(rate(F.col("m.posterior"), mixture.steps), F.col(f"doc.`{id}`"))
+    taken = copies(rate(F.col("m.posterior"), mixture.rates), F.col(f"doc.`{id}`"))
     return weighed.select(F.explode(F.array_repeat("doc", taken)).alias("doc")).select("doc.*")

@@ -74,8 +74,7 @@ MIXTURE = {"good": 0.93, "poor": 0.05, "toxic": 0.02}
 def run_mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often to take every document so that the domains' tokens meet the mixture."""
     docs = read_table(spark, tables_dir, "documents")
-    mixture = mixing.fit(docs, domain_labels(read_table(spark, tables_dir, "labels")), MIXTURE)
-    return mixing.weigh(docs, mixture)
+    return mixing.weigh(mixing.fit(docs, domain_labels(read_table(spark, tables_dir, "labels")), MIXTURE))
 
 
 def run_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,25 +119,40 @@ def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     return units.mapInArrow(compare, "a long, b long")
 
 
+def _in_components(docs: DataFrame, id: str, text: str, shingle: int, distance: int) -> DataFrame:
+    """(id, digest, fp, keeper) of each document: keeper is the row of its component that stays.
+
+    That is the row with the least id, rows without an id last, and of rows with
+    one id the one with the least digest of its text.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = docs.select(F.col(id).alias("id"), F.xxhash64(text).alias("digest"), fingerprint(F.col(text), shingle).alias("fp")).checkpoint()
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest"))
+    groups = rows.groupBy("fp").agg(first.alias("first"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    linked = components(near_links(groups.select("fp"), distance)).withColumnRenamed("id", "fp")
+    grouped = groups.join(linked, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    least = grouped.groupBy("component").agg(F.min("first").alias("keeper"))
+    named = grouped.join(least, "component").select("fp", "copies", "keeper").checkpoint()
+    return join_groups(rows, named, "fp", "copies").select("id", "digest", "fp", "keeper")
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:
     """One row per document: id, fingerprint (hex) and component_id, the least id reachable through near fingerprints.
 
     Texts without words have the fingerprint zero and link like any other.
     Rows without an id belong to a component but never name it.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(id).alias("id"), fingerprint(F.col(text), shingle).alias("fp")).checkpoint()
-    groups = rows.groupBy("fp").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    linked = components(near_links(groups.select("fp"), distance)).withColumnRenamed("id", "fp")
-    grouped = groups.join(linked, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(least, "component").select("fp", "copies", "component_id").checkpoint()
-    found = join_groups(rows, named, "fp", "copies")
-    return found.select(F.col("id").alias(id), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    found = _in_components(docs, id, text, shingle, distance)
+    return found.select(F.col("id").alias(id), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("keeper.id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose id names their component, and rows without an id."""
-    found = near_duplicates(docs, id, text, shingle, distance)
-    dropped = found.where(F.col(id) != F.col("component_id")).select(F.col(id).alias("_dropped"))
-    return docs.join(dropped, docs[id] == dropped["_dropped"], "left_anti")
+    """One row of `docs` for each component, with all its columns: the one with the least id.
+
+    Rows are known by id and text together, so other texts of a dropped row's
+    id stay.  Rows that are equal in both stay or go together.
+    """
+    found = _in_components(docs, id, text, shingle, distance)
+    stays = F.col("id").eqNullSafe(F.col("keeper.id")) & (F.col("digest") == F.col("keeper.digest"))
+    dropped = found.where(~stays).select(F.col("id").alias("_id"), F.col("digest").alias("_digest"))
+    return docs.join(dropped, docs[id].eqNullSafe(dropped["_id"]) & (F.xxhash64(docs[text]) == dropped["_digest"]), "left_anti")

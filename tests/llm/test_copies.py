@@ -112,6 +112,14 @@ def test_near_copies_keep_one_document_with_all_columns(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == set(found.values())
 
 
+def test_dropping_near_copies_keeps_other_texts_of_their_ids(spark):
+    a, b, c = prose(1, 400), prose(2, 400), prose(3, 400)
+    rows = [(1, a), (2, a), (2, b), (None, a), (None, c), (None, c + " end"), (3, None), (4, "")]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in left} >= {(1, a), (2, b), (3, None)} and len(left) == 4
+    assert sum(r.doc_id is None and r.text.startswith(c) for r in left) == 1
+
+
 def test_spanning_links_keep_connections():
     a, b = np.array([5, 7, 9, 2, 9]), np.array([7, 9, 5, 3, 11])
     assert sorted(zip(*(x.tolist() for x in links.spanning_links(a, b)), strict=True)) == [(3, 2), (7, 5), (9, 5), (11, 5)]

@@ -219,3 +219,32 @@ def fold_types(gold: DataFrame) -> DataFrame:
         )
         .withColumnRenamed("folded", "brewery_type")
     )
+
+
+def type_transitions(silver: DataFrame) -> DataFrame:
+    """Per country, how often breweries moved from one type to another between the dates that list them, and how many did.
+
+    Types count in lower case.  A move belongs to the country of the later row;
+    an id has one row per date, so its rows fit in one task.
+    """
+    by_date = Window.partitionBy("id").orderBy("ingestion_date")
+    rows = silver.where("id IS NOT NULL AND brewery_type IS NOT NULL").select("id", "ingestion_date", "country", F.lower("brewery_type").alias("to_type"))
+    moves = rows.withColumn("from_type", F.lag("to_type").over(by_date)).where("from_type <> to_type")
+    of_brewery = moves.groupBy("country", "from_type", "to_type", "id").count()
+    return of_brewery.groupBy("country", "from_type", "to_type").agg(F.sum("count").alias("moves"), F.count(F.lit(1)).alias("breweries"))
+
+
+def fill_gaps(silver: DataFrame) -> DataFrame:
+    """Silver with a row for every date that lacks an id which earlier and later dates have.
+
+    The added row is the id's last one before the gap; `carried` marks it.  Rows
+    without an id are never carried, nor are breweries that don't come back.
+    """
+    dates = snapshot_dates(silver).select("d", "idx")
+    columns = silver.columns
+    known = silver.where("id IS NOT NULL").join(dates, F.col("ingestion_date") == F.col("d"))
+    back = F.lead("idx").over(Window.partitionBy("id").orderBy("idx"))
+    before_gap = known.withColumn("back", back).where("back > idx + 1").withColumn("missing", F.explode(F.expr("sequence(idx + 1, back - 1)")))
+    missing = dates.select(F.col("idx").alias("missing"), F.col("d").alias("missing_date"))
+    carried = before_gap.drop("d", "idx").join(F.broadcast(missing), "missing").withColumn("ingestion_date", F.col("missing_date"))
+    return silver.withColumn("carried", F.lit(False)).unionByName(carried.select(*columns, F.lit(True).alias("carried")))

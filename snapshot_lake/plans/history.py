@@ -56,6 +56,31 @@ def run_gold_type_normalization(spark: SparkSession, tables_dir: str) -> DataFra
     return history.fold_types(layers.read_gold(spark, _gold_written(spark, tables_dir)))
 
 
+def run_type_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How breweries move between types over all Silver dates, per country."""
+    return history.type_transitions(layers.read_silver(spark, _silver_written(spark, tables_dir)))
+
+
+def fill_snapshot_gaps(spark: SparkSession, silver: DataFrame, base: str) -> DataFrame:
+    """Write Silver with the gaps of partial snapshots filled, and Gold counted from it, below `base`; returns that Gold.
+
+    Silver itself stays as it is.
+    """
+    filled, root = history.fill_gaps(silver), f"{base}/silver_filled"
+    layers.write_partitioned(filled, root, buckets=layers.file_buckets(filled, spec.PARTITION_KEYS))
+    keys = ["ingestion_date", "country", "state", "brewery_type"]
+    counts = spark.read.schema(filled.schema).parquet(root).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("breweries_count"), F.count_if("carried").alias("carried_count")
+    )
+    layers.write_partitioned(counts, f"{base}/gold_filled")
+    return spark.read.schema(counts.schema).parquet(f"{base}/gold_filled").select(*counts.columns)
+
+
+def run_snapshot_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold counts with breweries carried over the dates on which a partial snapshot lost them."""
+    return fill_snapshot_gaps(spark, layers.read_silver(spark, _silver_written(spark, tables_dir)), run_folder(spark, "gaps"))
+
+
 def run_gold_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Written Gold totals against written Silver row counts."""
     silver_root, gold_root = _silver_written(spark, tables_dir), _gold_written(spark, tables_dir)
@@ -258,6 +283,24 @@ FROM ({SILVER_BACKFILL_SQL}) GROUP BY ALL"""
 
 _SILVER_IDS = f"(SELECT * FROM ({SILVER_BACKFILL_SQL}) WHERE id IS NOT NULL)"
 
+TYPE_TRANSITIONS_SQL = f"""
+WITH r AS (SELECT id, country, lower(brewery_type) AS to_type, lag(lower(brewery_type)) OVER (PARTITION BY id ORDER BY ingestion_date) AS from_type
+           FROM {_SILVER_IDS} WHERE brewery_type IS NOT NULL)
+SELECT country, from_type, to_type, count(*) AS moves, count(DISTINCT id) AS breweries FROM r WHERE from_type <> to_type GROUP BY ALL"""
+
+SNAPSHOT_GAP_FILL_SQL = f"""
+WITH s AS ({SILVER_BACKFILL_SQL}),
+d AS (SELECT DISTINCT ingestion_date AS d FROM s),
+span AS (SELECT id, min(ingestion_date) AS lo, max(ingestion_date) AS hi FROM s WHERE id IS NOT NULL GROUP BY id),
+gaps AS (SELECT id, d FROM span JOIN d ON d > lo AND d < hi EXCEPT SELECT id, ingestion_date FROM s),
+filled AS (
+  SELECT ingestion_date, country, state, brewery_type, 0 AS carried FROM s
+  UNION ALL
+  SELECT d, country, state, brewery_type, 1 FROM gaps JOIN s ON s.id = gaps.id AND s.ingestion_date < d
+  QUALIFY row_number() OVER (PARTITION BY gaps.id, d ORDER BY s.ingestion_date DESC) = 1)
+SELECT ingestion_date, country, state, brewery_type, count(*) AS breweries_count, CAST(sum(carried) AS BIGINT) AS carried_count
+FROM filled GROUP BY ALL"""
+
 SNAPSHOT_CHANGES_SQL = f"""
 WITH s AS {_SILVER_IDS},
 d AS (SELECT d, lag(d) OVER (ORDER BY d) AS prev_d FROM (SELECT DISTINCT ingestion_date AS d FROM s)),

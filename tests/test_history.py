@@ -9,6 +9,8 @@ CASES = [
     ("run_gold_history_trend", "GOLD_HISTORY_TREND_SQL"),
     ("run_gold_type_normalization", "GOLD_TYPE_NORMALIZATION_SQL"),
     ("run_gold_reconcile", "GOLD_RECONCILE_SQL"),
+    ("run_type_transitions", "TYPE_TRANSITIONS_SQL"),
+    ("run_snapshot_gap_fill", "SNAPSHOT_GAP_FILL_SQL"),
     ("run_snapshot_changes", "SNAPSHOT_CHANGES_SQL"),
     ("run_brewery_scd2", "BREWERY_SCD2_SQL"),
     ("run_current_breweries_upsert", "CURRENT_BREWERIES_UPSERT_SQL"),

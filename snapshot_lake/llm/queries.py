@@ -93,13 +93,13 @@ def run_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every page as its record in newly written WARC archives describes it."""
+    """Every page as its record in newly written WARC archives describes it; a page without an id has none there either."""
     folder = run_folder(spark, "archives")
     warc.register(spark)
     warc.to_records(read_table(spark, tables_dir, "pages")).write.format("warc").mode("append").save(folder)
     number = "^<urn:page:(-?[0-9]+)>$"
     return spark.read.format("warc").schema(warc.SCHEMA).load(folder).select(
-        F.regexp_extract("record_id", number, 1).cast("long").alias("page_id"),
+        F.regexp_extract("record_id", number, 1).try_cast("long").alias("page_id"),
         F.coalesce(F.octet_length("payload"), "payload_length").cast("long").alias("payload_bytes"),
         F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
         "record_type",

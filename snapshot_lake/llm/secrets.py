@@ -111,9 +111,12 @@ def scan(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, fl
     known = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= 8]
     known += [(m.start(), kind, m.end()) for kind, form in ((1, ACCESS_KEY), (2, HEX)) for m in form.finditer(text)]
     known.sort()
-    others = []
+    others, at, reach = [], 0, 0
     for m in KEY_LIKE.finditer(text):
-        if UNCHANGING.fullmatch(m[0]) or any(s < m.end() and m.start() < e for s, _, e in known):
+        while at < len(known) and known[at][0] < m.end():  # both lists are in order, so each is read once
+            reach = max(reach, known[at][2])
+            at += 1
+        if UNCHANGING.fullmatch(m[0]) or m.start() < reach:
             continue
         signs = next(n for form, n in zip(ENCODINGS, SIGNS, strict=True) if form.fullmatch(m[0]))
         if looks_random(m[0], signs):

@@ -214,7 +214,8 @@ def to_records(pages: DataFrame, id: str = "page_id", url: str = "url", html: st
     """The archive records of pages; null html counts as empty.
 
     Of pages with equal payloads of at least `least` bytes the one with the
-    least id is the response, and the others revisit it.
+    least id is the response, and the others revisit it.  A page without an id
+    is a response of its own, and no other refers to it.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     payload = F.encode(F.coalesce(F.col(html), F.lit("")), "UTF-8")

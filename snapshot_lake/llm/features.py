@@ -105,7 +105,7 @@ def words(block: Block) -> Words:
 STRUCTURE = [
     "log of length", "upper case", "digits", "other signs", "white space", "line ends",
     "words' mean length", "distinct words", "commonest word", "words ending in a sign",
-]
+]
 
 
 class Sparse(NamedTuple):
@@ -140,7 +140,7 @@ def text_features(block: Block, bits: int) -> tuple[Sparse, np.ndarray]:
         np.log(size) / 12, block.share(IS_UPPER) / size, block.share(IS_DIGIT) / size, block.share(sign) / size,
         block.share(IS_BLANK) / size, block.share(BYTES == ord("\n")) / size,
         np.bincount(found.owner, found.length, block.texts) / n / 16, distinct / n, commonest / n, signed / n,
-    ], axis=1)
+    ], axis=1)
     rows = np.concatenate([owner, np.repeat(np.arange(block.texts), len(STRUCTURE))])
     order = np.argsort(rows, kind="stable")
     features = np.concatenate([feature, np.tile((1 << bits) + np.arange(len(STRUCTURE)), block.texts)])

@@ -156,7 +156,7 @@ def _meet(index: Index, threshold: float):
             "id": pa.array(np.concatenate([ids[some], a]), pa.int64()),
             "links": pa.array([*counts[some].astype(int).tolist(), *[None] * len(a)], pa.int64()),
             "other": pa.array([*[None] * int(some.sum()), *b.tolist()], pa.int64()),
-        })
+        })
 
     return meet
 

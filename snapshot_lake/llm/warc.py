@@ -46,7 +46,7 @@ from snapshot_lake.llm import bloom
 HEADERS = {
     "record_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_uri": "WARC-Target-URI",
     "date": "WARC-Date", "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest",
-}
+}
 SCHEMA = ", ".join(f"{name} string" for name in HEADERS) + ", payload_length long, payload binary"
 BATCH_BYTES = 8_000_000
 LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})

@@ -67,20 +67,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def partition_folders(spark: SparkSession, root: str, key: str) -> dict[str, str]:
     """The values of a table's first partition column that hold anything, with their folders.
 
-    Lists the folders right below the root, and of each no more than its first
-    one, but no data file: the work follows the number of values, such as dates.
+    Lists the folders right below the root, and looks into each no further than
+    its first folder or data file: the work follows the number of values, such as dates.
     """
     fs, p = _file_system(spark, root)
     if not fs.exists(p):
         return {}
     found = [s.getPath() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith(f"{key}=")]
-    return {unquote(f.getName().split("=", 1)[1]): str(f) for f in found if _has_folders(fs, f)}
+    return {unquote(f.getName().split("=", 1)[1]): str(f) for f in found if _holds_rows(fs, f)}
 
 
-def _has_folders(fs, path) -> bool:
+def _holds_rows(fs, path) -> bool:
     below = fs.listStatusIterator(path)
     while below.hasNext():
-        if below.next().isDirectory():
+        if below.next().getPath().getName()[0] not in "_.":  # marks of finished writes and checksums
             return True
     return False
 

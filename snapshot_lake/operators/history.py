@@ -83,126 +83,62 @@ def _attrs() -> F.Column:
     return F.struct(*[F.col(c) for c in spec.ATTRIBUTE_COLUMNS])
 
 
-def changes(silver: DataFrame) -> DataFrame:
-    """Ids added, removed or changed between each Silver date and the previous one."""
-    rows = silver.where(F.col("id").isNotNull()).select("ingestion_date", "id", _attrs().alias("a"))
-    dates = snapshot_dates(rows)
-    cur = rows.join(dates, rows["ingestion_date"] == dates["d"]).where(F.col("prev_d").isNotNull()).select(
-        F.col("d").alias("date"), F.col("prev_d").alias("prev"), "id", F.col("a").alias("a_cur")
-    )
-    before = rows.join(dates, rows["ingestion_date"] == dates["d"]).where(F.col("next_d").isNotNull()).select(
-        F.col("next_d").alias("date"), F.col("d").alias("prev"), "id", F.col("a").alias("a_prev")
-    )
-    both = cur.join(before, ["date", "prev", "id"], "full_outer")
-    change = (
-        F.when(F.col("a_prev").isNull(), "added")
-        .when(F.col("a_cur").isNull(), "removed")
-        .when(~F.col("a_cur").eqNullSafe(F.col("a_prev")), "changed")
-    )
-    return both.select(
-        F.col("date").alias("ingestion_date"), F.col("prev").alias("previous_date"), "id", change.alias("change")
-    ).where(F.col("change").isNotNull())
+#: What `differences` gives: when an id was added, removed or changed, the Silver date before that, and the attributes from then on.
+DIFFERENCE_COLUMNS = ["ingestion_date", "previous_date", "id", "change", *spec.ATTRIBUTE_COLUMNS]
 
 
-SCD2_COLUMNS = ["id", "valid_from", "valid_to", "is_current", *spec.ATTRIBUTE_COLUMNS]
+def differences(silver: DataFrame) -> DataFrame:
+    """Ids added, removed or changed on each Silver date against the one before; on the first date all are added.
 
-
-def scd2_versions(silver: DataFrame) -> DataFrame:
-    """Type 2 history: one row per id and run of equal attributes over consecutive dates.
-
-    A version ends on the first later Silver date where the id is absent or
-    its attributes differ; valid_to is NULL when it lasts to the last date.
+    Each date is joined with the next one by id, so hot dates spread over tasks.
     """
-    rows = silver.where(F.col("id").isNotNull()).select("ingestion_date", "id", _attrs().alias("a"))
-    dates = snapshot_dates(rows)
-    indexed = rows.join(dates, rows["ingestion_date"] == dates["d"]).select("id", "d", "idx", "a")
-    w = Window.partitionBy("id").orderBy("idx")
-    continues = (F.lag("idx").over(w) == F.col("idx") - 1) & F.lag("a").over(w).eqNullSafe(F.col("a"))
-    flagged = indexed.withColumn("start", F.when(continues, 0).otherwise(1))
-    flagged = flagged.withColumn("version", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    versions = flagged.groupBy("id", "version").agg(
-        F.min("d").alias("valid_from"), F.max("idx").alias("end_idx"), F.first("a").alias("a")
+    dates = snapshot_dates(silver)
+    dated = silver.where("id IS NOT NULL").join(dates, F.col("ingestion_date") == F.col("d"))
+    now = dated.select(F.col("d").alias("date"), "id", _attrs().alias("now"))
+    before = dated.where("next_d IS NOT NULL").select(F.col("next_d").alias("date"), "id", _attrs().alias("before"))
+    change = (
+        F.when(F.col("before").isNull(), "added")
+        .when(F.col("now").isNull(), "removed")
+        .when(~F.col("now").eqNullSafe(F.col("before")), "changed")
     )
-    ends = dates.select(F.col("idx").alias("end_idx"), F.col("next_d").alias("valid_to"))
-    out = versions.join(ends, "end_idx", "left")
-    return out.select(
-        "id",
-        "valid_from",
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-        *[F.col(f"a.{c}").alias(c) for c in spec.ATTRIBUTE_COLUMNS],
+    found = now.join(before, ["date", "id"], "full_outer").withColumn("change", change).where("change IS NOT NULL")
+    return found.join(dates, F.col("date") == F.col("d")).select(
+        F.col("date").alias("ingestion_date"), F.col("prev_d").alias("previous_date"), "id", "change", "now.*"
     )
 
 
-def scd2_step(open_versions: DataFrame, snapshot: DataFrame, date: str) -> tuple[DataFrame, DataFrame]:
-    """Apply one new Silver date to the open versions of a type 2 history.
-
-    Returns (versions closed on `date`, open versions after `date`).  An open
-    version whose id is absent or changed on `date` closes with valid_to =
-    date; a changed or new id opens a version from `date`.  Closed versions
-    never change again, so only the open ones (one per current id) are read.
-    """
-    new = snapshot.where(F.col("id").isNotNull()).select("id", _attrs().alias("n"))
-    open_ = open_versions.select("id", _attrs().alias("o"), "valid_from")
-    j = open_.join(new, "id", "full_outer")
-    same = F.col("o").isNotNull() & F.col("n").isNotNull() & F.col("o").eqNullSafe(F.col("n"))
-
-    def rows(df: DataFrame, valid_from, valid_to, attrs: str) -> DataFrame:
-        return df.select(
-            "id",
-            valid_from.alias("valid_from"),
-            valid_to.alias("valid_to"),
-            valid_to.isNull().alias("is_current"),
-            *[F.col(f"{attrs}.{c}").alias(c) for c in spec.ATTRIBUTE_COLUMNS],
-        )
+def changes(silver: DataFrame) -> DataFrame:
+    """Ids added, removed or changed between each Silver date and the previous one."""
+    return differences(silver).where("previous_date IS NOT NULL").select("ingestion_date", "previous_date", "id", "change")
 
-    none = F.lit(None).cast("string")
-    closed = rows(j.where(F.col("o").isNotNull() & ~same), F.col("valid_from"), F.lit(date), "o")
-    kept = rows(j.where(same), F.col("valid_from"), none, "o")
-    opened = rows(j.where(F.col("n").isNotNull() & ~same), F.lit(date), none, "n")
-    return closed, kept.unionByName(opened)
 
+def versions(differences: DataFrame) -> DataFrame:
+    """Type 2 history: a version lasts from one difference of its id to the next, or still.
 
-CURRENT_COLUMNS = ["id", *spec.ATTRIBUTE_COLUMNS, "first_seen", "last_seen", "active"]
+    An id has at most one difference per date, so its rows fit in one task.
+    """
+    following = F.lead("ingestion_date").over(Window.partitionBy("id").orderBy("ingestion_date"))
+    ended = differences.where("id IS NOT NULL").withColumn("valid_to", following).where("change <> 'removed'")
+    return ended.select(
+        "id", F.col("ingestion_date").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"), *spec.ATTRIBUTE_COLUMNS
+    )
 
 
-def current_rows(silver: DataFrame) -> DataFrame:
-    """Per id: attributes of its greatest Silver date, first and last date seen, active."""
-    rows = silver.where(F.col("id").isNotNull())
-    max_d = rows.agg(F.max("ingestion_date")).first()[0]
-    per_id = rows.groupBy("id").agg(
-        F.max(F.struct(F.col("ingestion_date").alias("d"), _attrs().alias("a"))).alias("l"),
+def current_rows(differences: DataFrame, last_date: str) -> DataFrame:
+    """Each id ever seen as it was last, with the first and last date that list it; `last_date` is the last date compared."""
+    present = F.when(F.col("change") != "removed", F.struct("ingestion_date", *spec.ATTRIBUTE_COLUMNS))
+    latest = differences.where("id IS NOT NULL").groupBy("id").agg(
+        F.max(present).alias("row"),
         F.min("ingestion_date").alias("first_seen"),
+        F.max(F.struct("ingestion_date", "change", "previous_date")).alias("last"),
     )
-    return per_id.select(
+    active = F.col("last.change") != "removed"
+    return latest.select(
         "id",
-        *[F.col(f"l.a.{c}").alias(c) for c in spec.ATTRIBUTE_COLUMNS],
+        *[F.col(f"row.{c}").alias(c) for c in spec.ATTRIBUTE_COLUMNS],
         "first_seen",
-        F.col("l.d").alias("last_seen"),
-        (F.col("l.d") == F.lit(max_d)).alias("active"),
-    )
-
-
-def upsert_current(current: DataFrame, snapshot: DataFrame, date: str, last_merged: str | None) -> DataFrame:
-    """Merge one Silver date into the current table keyed by id.
-
-    New ids are inserted; known ids take the date's values and last_seen.
-    After the merge only ids present on `date` are active.  A date at or
-    before `last_merged` leaves the table unchanged.
-    """
-    if last_merged is not None and date <= last_merged:
-        return current
-    new = snapshot.where(F.col("id").isNotNull()).select("id", _attrs().alias("n"))
-    old = current.select("id", _attrs().alias("o"), "first_seen", "last_seen")
-    j = old.join(new, "id", "full_outer")
-    present = F.col("n").isNotNull()
-    a = F.when(present, F.col("n")).otherwise(F.col("o"))
-    return j.select(
-        "id",
-        *[a[c].alias(c) for c in spec.ATTRIBUTE_COLUMNS],
-        F.coalesce("first_seen", F.lit(date)).alias("first_seen"),
-        F.when(present, F.lit(date)).otherwise(F.col("last_seen")).alias("last_seen"),
-        present.alias("active"),
+        F.when(active, F.lit(last_date)).otherwise(F.col("last.previous_date")).alias("last_seen"),
+        active.alias("active"),
     )
 
 

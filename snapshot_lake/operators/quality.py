@@ -83,24 +83,17 @@ def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def duplicate_ids(records: DataFrame) -> DataFrame:
     """Ids with two or more rows in one snapshot and how their copies differ."""
     cols = [c for c in spec.RECORD_COLUMNS if c in records.columns]
-    dated = records.where(is_iso_date("run_date") & ~_blank("id")).withColumn("tid", trim_spaces("id"))
+    copies = records.where(is_iso_date("run_date") & ~_blank("id")).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     return (
-        dated.groupBy("run_date", "tid")
+        copies.groupBy("run_date", trim_spaces("id").alias("tid"))
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*cols)).alias("distinct_rows"),
+            F.sum("n").alias("rows"),
+            F.sum(F.col("n") - 1).alias("exact_copies"),
             F.count_distinct("updated_at").alias("versions"),
             F.count_distinct(trim_spaces("name")).alias("names"),
         )
         .where(F.col("rows") >= 2)
-        .select(
-            "run_date",
-            F.col("tid").alias("id"),
-            "rows",
-            (F.col("rows") - F.col("distinct_rows")).alias("exact_copies"),
-            "versions",
-            "names",
-        )
+        .select("run_date", F.col("tid").alias("id"), "rows", "exact_copies", "versions", "names")
     )
 
 

@@ -17,8 +17,8 @@ from snapshot_lake import spec
 from snapshot_lake.functions.json import is_text, json_value
 from snapshot_lake.lake import run_folder
 from snapshot_lake.plans.events import alert_message
+from snapshot_lake.plans.merge import merge_rows, read_merged
 from snapshot_lake.sources.tables import bus_deliveries
-from snapshot_lake.streaming.sinks import AppendOnceTable
 
 # Where an event's JSON holds each field.
 FIELDS = {
@@ -96,8 +96,8 @@ def failure_alerts(deliveries: DataFrame, pipeline_arn: str = spec.PIPELINE_ARN,
     )
 
 
-def deliver_alerts(spark: SparkSession, deliveries: DataFrame, outbox: str, quarantine: str) -> AppendOnceTable:
-    """Append alerts not delivered before to the outbox and set unusable deliveries aside.
+def deliver_alerts(spark: SparkSession, deliveries: DataFrame, outbox: str, quarantine: str) -> DataFrame:
+    """Add alerts not delivered before to the outbox, set unusable deliveries aside and return the outbox.
 
     Both can run again over the same deliveries: an event's alert is sent
     once, and a day's quarantine is replaced by the same rows.
@@ -105,15 +105,14 @@ def deliver_alerts(spark: SparkSession, deliveries: DataFrame, outbox: str, quar
     day = F.date_format("received_at", "yyyy-MM-dd")
     bad = unusable_deliveries(deliveries).withColumn("received_day", day)
     bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("received_day").parquet(quarantine)
-    sink = AppendOnceTable(spark, outbox, ALERT_SCHEMA, "id")
-    sink.append_new(failure_alerts(deliveries))
-    return sink
+    merge_rows(failure_alerts(deliveries), outbox, ALERT_SCHEMA, ["id"], "time", "held")
+    return read_merged(spark, outbox, ALERT_SCHEMA).select(*ALERT_SCHEMA.fieldNames())
 
 
 def run_bus_event_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for failed pipeline and job runs, as delivered to the outbox."""
     root = run_folder(spark, "bus_alerts")
-    return deliver_alerts(spark, bus_deliveries(spark, tables_dir), f"{root}/outbox", f"{root}/quarantine").rows()
+    return deliver_alerts(spark, bus_deliveries(spark, tables_dir), f"{root}/outbox", f"{root}/quarantine")
 
 
 def failure_causes(deliveries: DataFrame) -> DataFrame:

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapshot_lake import spec
-from snapshot_lake.lake import path_exists, run_folder
+from snapshot_lake.lake import partition_folders, run_folder
 from snapshot_lake.operators import history
 from snapshot_lake.plans import jobs, layers
 from snapshot_lake.plans.daily import cleaning_sql
 from snapshot_lake.plans.lake_tables import adopt, lake_tables
-from snapshot_lake.plans.versioned import VersionedTable
 from snapshot_lake.sources import catalog
 from snapshot_lake.sources.tables import brewery_records
 
@@ -91,115 +92,65 @@ def run_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.changes(layers.read_silver(spark, _silver_written(spark, tables_dir)))
 
 
-def _dates(silver: DataFrame) -> list[str]:
-    return [r[0] for r in silver.select("ingestion_date").distinct().orderBy("ingestion_date").collect()]
+_SILVER_FIELDS = {f.name: f for f in spec.SILVER_SCHEMA.fields}
 
+DIFFERENCE_SCHEMA = T.StructType([_SILVER_FIELDS.get(c, T.StructField(c, T.StringType())) for c in history.DIFFERENCE_COLUMNS])
 
-_ATTRIBUTE_FIELDS = {f.name: f for f in spec.SILVER_SCHEMA.fields if f.name in spec.ATTRIBUTE_COLUMNS}
 
-SCD2_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("valid_from", T.StringType()),
-        T.StructField("valid_to", T.StringType()),
-        T.StructField("is_current", T.BooleanType()),
-        *[_ATTRIBUTE_FIELDS[c] for c in spec.ATTRIBUTE_COLUMNS],
-    ]
-)
+def record_differences(spark: SparkSession, silver_root: str, root: str, dates: Collection[str] | None = None) -> list[str]:
+    """Merge Silver dates into the table of differences below `root`; returns the dates merged.
 
-CURRENT_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        *[_ATTRIBUTE_FIELDS[c] for c in spec.ATTRIBUTE_COLUMNS],
-        T.StructField("first_seen", T.StringType()),
-        T.StructField("last_seen", T.StringType()),
-        T.StructField("active", T.BooleanType()),
-    ]
-)
+    By default these are the dates not merged yet, so a run after a stop goes on
+    where the last one ended.  Each date has a folder with only the ids that
+    differ from the Silver date before, and merging it again replaces that folder.
+    Only the dates asked for and their neighbours are read: the date after a
+    merged one is compared anew, so a date that comes late falls into place.
+    """
+    known = sorted(partition_folders(spark, silver_root, "ingestion_date"))
+    merged, following = partition_folders(spark, root, "ingestion_date"), dict(pairwise(known))
+    asked = set(known).difference(merged) if dates is None else set(known).intersection(dates)
+    due = sorted(asked | {following[d] for d in asked if following.get(d) in merged})
+    if not due:
+        return []
+    silver = layers.scan_dates(spark, silver_root, spec.SILVER_SCHEMA, lambda d: d in due or following.get(d) in due)
+    found = history.differences(silver).where(F.col("ingestion_date").isin(due))
+    # A row without an id marks the date as merged, also where nothing differs.
+    marks = spark.createDataFrame([(d,) for d in due], "ingestion_date string")
+    layers.write_partitioned(
+        found.unionByName(marks, allowMissingColumns=True), root, ["ingestion_date"], buckets=layers.file_buckets(silver, ["ingestion_date"])
+    )
+    return due
 
 
-class Scd2Table:
-    """Type 2 history kept as closed versions plus the open ones.
+def read_differences(spark: SparkSession, root: str) -> DataFrame:
+    return layers.scan_dates(spark, root, DIFFERENCE_SCHEMA, lambda d: True).select(*history.DIFFERENCE_COLUMNS)
 
-    Closed versions are appended under valid_to=D/ by the merge of date D and
-    never rewritten; open versions (one per current id) are a versioned table
-    rewritten per merged date.  A merge writes its closed versions first (a
-    rerun overwrites the same folder), then commits the new open versions, so
-    a stop at any point is repaired by running the merge again.
-    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.closed_root = f"{root.rstrip('/')}/closed"
-        self.open = VersionedTable(spark, f"{root.rstrip('/')}/open", SCD2_SCHEMA)
-
-    def last_merged(self) -> str | None:
-        return self.open.last_merged()
-
-    def _write_closed(self, closed: DataFrame) -> None:
-        (
-            closed.select(*history.SCD2_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("valid_to")
-            .parquet(self.closed_root)
-        )
-
-    def seed(self, silver: DataFrame, through: str) -> None:
-        """Build the history of all dates up to `through` in one pass."""
-        versions = history.scd2_versions(silver.where(F.col("ingestion_date") <= through)).checkpoint()
-        self._write_closed(versions.where(F.col("valid_to").isNotNull()))
-        self.open.merge(through, lambda cur, d, last: versions.where(F.col("valid_to").isNull()))
-
-    def merge(self, silver: DataFrame, date: str) -> bool:
-        last = self.last_merged()
-        if last is not None and date <= last:
-            return False
-        closed_now, still_open = history.scd2_step(self.open.current(), silver.where(F.col("ingestion_date") == date), date)
-        self._write_closed(closed_now)
-        still_open = still_open.checkpoint()
-        return self.open.merge(date, lambda cur, d, last_: still_open)
-
-    def current(self) -> DataFrame:
-        open_rows = self.open.current().select(*history.SCD2_COLUMNS)
-        if not path_exists(self.spark, self.closed_root):
-            return open_rows
-        closed = self.spark.read.schema(SCD2_SCHEMA).option("basePath", self.closed_root).parquet(self.closed_root)
-        return closed.select(*history.SCD2_COLUMNS).unionByName(open_rows)
-
-
-def build_scd2(spark: SparkSession, silver: DataFrame, root: str) -> Scd2Table:
-    """History table: all dates but the newest in one pass, then daily merges."""
-    table = Scd2Table(spark, root)
-    dates = _dates(silver)
-    if len(dates) > 1 and table.last_merged() is None:
-        table.seed(silver, dates[-2])
-    for d in dates:
-        table.merge(silver, d)
-    return table
-
-
-def build_current(spark: SparkSession, silver: DataFrame, root: str) -> VersionedTable:
-    """Current table: all dates but the newest in one pass, then daily upserts."""
-    table = VersionedTable(spark, root, CURRENT_SCHEMA)
-    dates = _dates(silver)
-    if len(dates) > 1 and table.last_merged() is None:
-        seed = dates[-2]
-        table.merge(seed, lambda cur, d, last: history.current_rows(silver.where(F.col("ingestion_date") <= d)))
-    table.merge_all(dates, lambda cur, d, last: history.upsert_current(cur, silver.where(F.col("ingestion_date") == d), d, last))
-    return table
+def brewery_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 history of each brewery over the merged dates."""
+    return history.versions(read_differences(spark, root))
+
+
+def current_breweries(spark: SparkSession, root: str) -> DataFrame:
+    """One row per brewery ever seen, as the merged dates left it."""
+    return history.current_rows(read_differences(spark, root), max(partition_folders(spark, root, "ingestion_date"), default=""))
 
 
 def run_brewery_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type 2 history of each brewery over all Silver dates."""
-    silver = layers.read_silver(spark, _silver_written(spark, tables_dir))
-    return build_scd2(spark, silver, run_folder(spark, "scd2")).current()
+    """Type 2 history of each brewery: all dates but the last merged at once, then the last as a daily run does."""
+    return brewery_versions(spark, _merge_as_days_come(spark, tables_dir))
 
 
 def run_current_breweries_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current brewery table after merging every Silver date in order."""
-    silver = layers.read_silver(spark, _silver_written(spark, tables_dir))
-    return build_current(spark, silver, run_folder(spark, "current")).current().select(*history.CURRENT_COLUMNS)
+    """Current brewery table after merging every Silver date."""
+    return current_breweries(spark, _merge_as_days_come(spark, tables_dir))
+
+
+def _merge_as_days_come(spark: SparkSession, tables_dir: str) -> str:
+    silver_root, root = _silver_written(spark, tables_dir), run_folder(spark, "differences")
+    record_differences(spark, silver_root, root, sorted(partition_folders(spark, silver_root, "ingestion_date"))[:-1])
+    record_differences(spark, silver_root, root)
+    return root
 
 
 def run_date_bounded_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,7 +254,7 @@ FROM filled GROUP BY ALL"""
 
 SNAPSHOT_CHANGES_SQL = f"""
 WITH s AS {_SILVER_IDS},
-d AS (SELECT d, lag(d) OVER (ORDER BY d) AS prev_d FROM (SELECT DISTINCT ingestion_date AS d FROM s)),
+d AS (SELECT d, lag(d) OVER (ORDER BY d) AS prev_d FROM (SELECT DISTINCT ingestion_date AS d FROM ({SILVER_BACKFILL_SQL}))),
 cur AS (SELECT d.d AS dt, d.prev_d AS prev, s.* FROM s JOIN d ON s.ingestion_date = d.d WHERE d.prev_d IS NOT NULL),
 pr AS (SELECT d.d AS dt, d.prev_d AS prev, s.* FROM s JOIN d ON s.ingestion_date = d.prev_d)
 SELECT coalesce(c.dt, p.dt) AS ingestion_date, coalesce(c.prev, p.prev) AS previous_date,
@@ -315,7 +266,7 @@ WHERE p.id IS NULL OR c.id IS NULL OR {_differs('c', 'p')}"""
 BREWERY_SCD2_SQL = f"""
 WITH s AS {_SILVER_IDS},
 d AS (SELECT d, row_number() OVER (ORDER BY d) AS idx, lead(d) OVER (ORDER BY d) AS next_d
-      FROM (SELECT DISTINCT ingestion_date AS d FROM s)),
+      FROM (SELECT DISTINCT ingestion_date AS d FROM ({SILVER_BACKFILL_SQL}))),
 x AS (SELECT s.*, d.idx FROM s JOIN d ON s.ingestion_date = d.d),
 y AS (SELECT *, lag(idx) OVER w AS p_idx, {', '.join(f'lag({c}) OVER w AS p_{c}' for c in _ATTRS)}
       FROM x WINDOW w AS (PARTITION BY id ORDER BY idx)),
@@ -333,7 +284,7 @@ CURRENT_BREWERIES_UPSERT_SQL = f"""
 WITH s AS {_SILVER_IDS}
 SELECT id, {', '.join(f'arg_max_null({c}, ingestion_date) AS {c}' for c in _ATTRS)},
        min(ingestion_date) AS first_seen, max(ingestion_date) AS last_seen,
-       max(ingestion_date) = (SELECT max(ingestion_date) FROM s) AS active
+       max(ingestion_date) = (SELECT max(ingestion_date) FROM ({SILVER_BACKFILL_SQL})) AS active
 FROM s GROUP BY id"""
 
 DATE_BOUNDED_SCAN_SQL = f"""

@@ -160,9 +160,9 @@ def replace_dates(df: DataFrame, root: str, dates: Collection[str], buckets: Dat
     return counts
 
 
-def scan_dates(spark: SparkSession, root: str, schema: StructType, wanted: Callable[[str], bool]) -> DataFrame:
+def scan_dates(spark: SparkSession, root: str, schema: StructType, wanted: Callable[[str], bool], key: str = "ingestion_date") -> DataFrame:
     """The wanted dates of a partitioned Parquet table with its declared schema; no file of another date is listed."""
-    folders = [f for d, f in partition_folders(spark, root, "ingestion_date").items() if wanted(d)]
+    folders = [f for d, f in partition_folders(spark, root, key).items() if wanted(d)]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", root).parquet(*folders)

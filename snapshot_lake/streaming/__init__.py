@@ -1,6 +1,6 @@
 """Structured Streaming jobs over landed pages, Bronze records and run events.
 
 Every job reads its source with a declared schema, keeps a checkpoint, and
-writes through foreachBatch into a sink whose commit is keyed by the batch
-id, so a batch replayed after a failure or restart is applied once.
+merges each batch into the days that it touches.  A merge done twice changes
+nothing, so a batch replayed after a failure or restart is applied once.
 """

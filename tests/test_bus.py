@@ -36,8 +36,8 @@ def test_alerts_are_sent_once_over_repeated_runs(spark, scratch_dir):
     first = body % ("1", '{"jobName": "silver", "state": "FAILED", "jobRunId": "r1"}')
     second = body % ("2", '{"state": "TIMEOUT", "jobRunId": "r2"}')
     for bodies in ([first, first], [first, "cut"], [first, second, "cut"]):
-        sink = bus.deliver_alerts(spark, _deliveries(spark, bodies), f"{scratch_dir}/outbox", f"{scratch_dir}/quarantine")
-    alerts = {r.id: r.message for r in sink.rows().collect()}
-    assert sink.rows().count() == 2
+        outbox = bus.deliver_alerts(spark, _deliveries(spark, bodies), f"{scratch_dir}/outbox", f"{scratch_dir}/quarantine")
+    alerts = {r.id: r.message for r in outbox.collect()}
+    assert outbox.count() == 2
     assert alerts["2"] == "[ALERT] Glue job  is TIMEOUT at 2025-08-16T01:02:03Z.\nJobRunId: r2\nAccount:  | Region: "
     assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == 1

@@ -1,6 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
-from snapshot_lake.plans import history
+from snapshot_lake import spec
+from snapshot_lake.operators.clean import silver_history
+from snapshot_lake.plans import history, layers
+from snapshot_lake.sources.tables import brewery_records
 from tests.oracle import assert_same
 
 CASES = [
@@ -28,39 +32,49 @@ def test_matches_oracle(spark, data_root, func, sql, tables):
     assert_same(getattr(history, func)(spark, tables_dir), tables_dir, getattr(history, sql))
 
 
-def test_scd2_daily_merges_equal_one_pass(spark, sf001, scratch_dir):
-    from pyspark.sql import functions as F
-
-    from snapshot_lake.operators import history as ops
-    from snapshot_lake.operators.clean import silver_history
-    from snapshot_lake.sources.tables import brewery_records
-
-    silver = silver_history(brewery_records(spark, sf001)).where(F.col("ingestion_date") <= "2025-08-07").checkpoint()
-    table = history.Scd2Table(spark, f"{scratch_dir}/scd2")
-    dates = [r[0] for r in silver.select("ingestion_date").distinct().orderBy("ingestion_date").collect()]
-    for d in dates:
-        assert table.merge(silver, d)
-    assert not table.merge(silver, dates[-1])
-    got = sorted(map(tuple, table.current().collect()), key=repr)
-    want = sorted(map(tuple, ops.scd2_versions(silver).select(*ops.SCD2_COLUMNS).collect()), key=repr)
-    assert got == want
-
-
-def test_current_table_resumes_after_a_stop(spark, sf001, scratch_dir):
-    from pyspark.sql import functions as F
-
-    from snapshot_lake.operators import history as ops
-    from snapshot_lake.operators.clean import silver_history
-    from snapshot_lake.sources.tables import brewery_records
-
-    silver = silver_history(brewery_records(spark, sf001)).where(F.col("ingestion_date") <= "2025-08-08").checkpoint()
-    root = f"{scratch_dir}/current"
-    history.build_current(spark, silver.where(F.col("ingestion_date") <= "2025-08-05"), root)
-    table = history.build_current(spark, silver, root)
-    assert table.last_merged() == "2025-08-08"
-    got = sorted(map(tuple, table.current().select(*ops.CURRENT_COLUMNS).collect()), key=repr)
-    want = sorted(map(tuple, ops.current_rows(silver).select(*ops.CURRENT_COLUMNS).collect()), key=repr)
-    assert got == want
+@pytest.fixture(scope="module")
+def few_dates(spark, sf001, tmp_path_factory):
+    """Silver of the first week, written as the table that daily merges read."""
+    root = str(tmp_path_factory.mktemp("few") / "silver")
+    silver = silver_history(brewery_records(spark, sf001)).where("ingestion_date <= '2025-08-07'")
+    layers.write_partitioned(silver.coalesce(1), root, ["ingestion_date", "country"])
+    return root
+
+
+def _tables(spark, root):
+    return [sorted(map(tuple, read(spark, root).collect()), key=repr) for read in (history.brewery_versions, history.current_breweries)]
+
+
+def test_dates_merged_one_by_one_late_or_again_equal_one_pass(spark, few_dates, scratch_dir):
+    dates = history.record_differences(spark, few_dates, f"{scratch_dir}/once")
+    assert len(dates) > 3
+    late = dates[1]
+    for d in [d for d in dates if d != late] + [dates[-1]]:
+        assert history.record_differences(spark, few_dates, f"{scratch_dir}/daily", [d])[0] == d
+    # The rest are the dates not merged yet, with the one after them.
+    assert history.record_differences(spark, few_dates, f"{scratch_dir}/daily") == dates[1:3]
+    assert history.record_differences(spark, few_dates, f"{scratch_dir}/daily") == []
+    assert _tables(spark, f"{scratch_dir}/daily") == _tables(spark, f"{scratch_dir}/once")
+
+
+def test_current_table_follows_made_up_breweries(spark, scratch_dir):
+    # Made-up breweries: a stays, b changes, c leaves, d leaves and comes back; nothing differs on the last day.
+    days = {"2025-01-01": "a1 b1 c1 d1", "2025-01-02": "a1 b2 c1", "2025-01-03": "a1 b2 d1", "2025-01-04": "a1 b2 d1"}
+    rows = [(x[0], x[1], d) for d, xs in days.items() for x in xs.split()] + [(None, "no id", "2025-01-02")]
+    silver = spark.createDataFrame(rows, "id string, name string, ingestion_date string").select(
+        *[c if c in ("id", "name", "ingestion_date") else F.lit("1").cast(spec.SILVER_SCHEMA[c].dataType).alias(c) for c in spec.SILVER_COLUMNS]
+    )
+    layers.write_silver(silver, f"{scratch_dir}/silver")
+    history.record_differences(spark, f"{scratch_dir}/silver", f"{scratch_dir}/t")
+    now = history.current_breweries(spark, f"{scratch_dir}/t").select("id", "name", "first_seen", "last_seen", "active")
+    assert sorted(map(tuple, now.collect())) == [
+        ("a", "1", "2025-01-01", "2025-01-04", True),
+        ("b", "2", "2025-01-01", "2025-01-04", True),
+        ("c", "1", "2025-01-01", "2025-01-02", False),
+        ("d", "1", "2025-01-01", "2025-01-04", True),
+    ]
+    versions = history.brewery_versions(spark, f"{scratch_dir}/t").where("id = 'd'").select("valid_from", "valid_to", "is_current")
+    assert sorted(map(tuple, versions.collect())) == [("2025-01-01", "2025-01-02", False), ("2025-01-03", None, True)]
 
 
 def test_catalog_rejects_other_formats(spark, scratch_dir):

@@ -16,12 +16,13 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import islice
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,10 +30,10 @@ from pyspark.sql import functions as F
 #: The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = np.int32(2**31 - 1)
-#: Distinct pieces a task remembers before it starts afresh; bounds memory, not results.
-REMEMBERED = 150_000
-#: Characters of text that are split and encoded at once.
-CHUNK_CHARS = 2_000_000
+#: Distinct words a task remembers before it starts afresh; bounds memory, not results.
+REMEMBERED = 500_000
+#: Bytes of text that are split and encoded at once.
+CHUNK_BYTES = 8_000_000
 MATRIX_CELLS = 500_000
 LONG_PIECE = 256
 
@@ -160,28 +161,40 @@ def merge_long(ids: list[int], pairs: PairTable) -> list[int]:
     return [i for i in ids if i >= 0]
 
 
-class Seen(dict):
-    """Numbers its keys in the order in which they are first asked for."""
-
-    def __missing__(self, key: str) -> int:
-        self[key] = number = len(self)
-        return number
-
-
-def regroup(table: pa.ListArray, codes: np.ndarray, ends: list[int]) -> pa.ListArray:
+def regroup(table: pa.ListArray, codes: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     """Lists that each join the entries of `table` which `codes` names between two `ends`."""
     found = table.take(pa.array(codes))
     starts = np.asarray(found.offsets)[ends]
     return pa.ListArray.from_arrays(pa.array(starts - starts[0], pa.int32()), found.flatten())
 
 
+class Known:
+    """Distinct strings with their token ids, which `learn` finds for new ones."""
+
+    def __init__(self, learn: Callable[[pa.Array], pa.ListArray]):
+        self.learn, self.names, self.ids = learn, pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def find(self, names: pa.Array) -> np.ndarray:
+        """The row of `ids` for each of the names."""
+        found = names.dictionary_encode()
+        at = pc.index_in(found.dictionary, value_set=self.names)
+        rows = at.fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        new = rows < 0
+        if new.any():
+            fresh = found.dictionary.filter(pa.array(new))
+            rows[new] = len(self.names) + np.arange(len(fresh))
+            self.ids = pa.concat_arrays([self.ids, self.learn(fresh)])
+            self.names = pa.concat_arrays([self.names, fresh])
+        return rows[found.indices.to_numpy()]
+
+
 class Encoder:
     """Encodes batches of text; remembers the words it has seen.
 
-    A word reaches from one space to the next.  No pattern for these
-    vocabularies joins a space to a character before it, so each distinct word
-    is split by the pattern once.  Only texts with a word of nothing but white
-    space, where pieces can span words, are split as a whole.
+    A word reaches from one space to the next.  Patterns for these vocabularies
+    join a space to a character before it only inside of white space, so each
+    distinct word is split by the pattern once.  Only texts with a space between
+    other white space, where pieces can span words, are split as a whole.
     """
 
     def __init__(self, tokens: list[bytes], pattern: str):
@@ -196,13 +209,12 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        #: Words by their text, which a space precedes; pieces and first words, as they are, by a tuple.
-        self.seen = Seen()
-        self.encoded = pa.array([], pa.list_(pa.int32()))
+        #: Words, without the space before them, and pieces as they are.
+        self.words, self.pieces = Known(self._encode_words), Known(self._encode_pieces)
 
-    def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
-        raw = pa.array(pieces, pa.string()).cast(pa.binary())
-        offsets = np.frombuffer(raw.buffers()[1], np.int32)[: len(raw) + 1].astype(np.int64)
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        raw = pa.concat_arrays([pieces, pieces[:0]]).cast(pa.binary())
+        offsets = np.frombuffer(raw.buffers()[1], np.int32)[raw.offset :][: len(raw) + 1].astype(np.int64)
         data, lengths = np.frombuffer(raw.buffers()[2], np.uint8), np.diff(offsets)
         long = np.flatnonzero(lengths > LONG_PIECE)
         merged = [merge_long(self.single[data[offsets[i] : offsets[i + 1]]].tolist(), self.pairs) for i in long]
@@ -227,45 +239,68 @@ class Encoder:
         back[np.concatenate(order)] = np.arange(len(pieces))
         return found.take(pa.array(back))
 
-    def _learn(self, keys: list[str | tuple[str]]) -> None:
-        """Encode words and pieces met for the first time."""
-        pieces, codes, ends = Seen(), [], [0]
-        for key in keys:
-            codes += [pieces[p] for p in self.split(key[0] if isinstance(key, tuple) else " " + key)]
-            ends.append(len(codes))
-        if pieces:
-            fresh = regroup(self._encode_pieces(list(pieces)), np.array(codes, np.int32), ends)
-        else:
-            fresh = pa.array([[]] * len(keys), pa.list_(pa.int32()))
-        self.encoded = pa.concat_arrays([self.encoded, fresh])
-
-    def encode(self, texts: list[str | None]) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The token ids of words that a space precedes.
+
+        Words without white space at their ends are split together, as one
+        text; each begins with the piece that begins with a space.
+        """
+        opens, closes = white_ends(words)
+        apart = opens | closes
+        joined = "".join(" " + word for word in words.filter(pa.array(~apart)).to_pylist())
+        pieces = pa.array(self.split(joined), pa.string())
+        starts = np.flatnonzero(pc.starts_with(pieces, " ").to_numpy(zero_copy_only=False))
+        others = [self.split(" " + word) for word in words.filter(pa.array(apart)).to_pylist()]
+        ends = np.concatenate([starts, len(pieces) + np.cumsum([0, *map(len, others)])])
+        codes = self.pieces.find(pa.concat_arrays([pieces, pa.array(chain.from_iterable(others), pa.string())]))
+        back = np.empty(len(words), np.int64)
+        back[np.argsort(apart, kind="stable")] = np.arange(len(words))
+        return regroup(self.pieces.ids, codes, ends).take(pa.array(back))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        if len(self.seen) > REMEMBERED:
+        if len(self.words.names) > REMEMBERED:
             self.forget()
-        seen, codes, ends = self.seen, [], [0]
-        for text in texts:
-            first, *words = (text or "").split(" ")
-            if any(map(str.isspace, filter(None, words))) or "" in words:
-                keys = [(p,) for p in self.split(text)]
-            else:
-                keys = [(first,), *words]
-            codes.append(np.fromiter(map(seen.__getitem__, keys), np.int32, len(keys)))
-            ends.append(ends[-1] + len(keys))
-        if len(seen) > len(self.encoded):
-            self._learn(list(islice(seen, len(self.encoded), None)))
-        return regroup(self.encoded, np.concatenate(codes or [np.empty(0, np.int32)]), ends)
+        texts = texts.fill_null("")
+        lists = pc.split_pattern(texts, " ")
+        words, counts = lists.flatten().dictionary_encode(), lists.value_lengths().to_numpy()
+        code, owner, ends = words.indices.to_numpy(), np.repeat(np.arange(len(texts)), counts), np.cumsum(counts)
+        opens, closes = white_ends(words.dictionary)
+        inside = closes[code[:-1]] & opens[code[1:]] & (owner[:-1] == owner[1:])
+        whole = np.zeros(len(texts), bool)
+        whole[owner[:-1][inside]] = True
+
+        # What no space precedes: a text's first word, or all of it.
+        firsts = words.dictionary.take(pa.array(code[ends - counts]))
+        heads = [self.split(head) for head in pc.if_else(pa.array(whole), texts, firsts).to_pylist()]
+        head = self.pieces.find(pa.array(chain.from_iterable(heads), pa.string()))
+        after = ~whole[owner]
+        after[ends - counts] = False
+        used = np.zeros(len(words.dictionary), bool)
+        used[code[after]] = True
+        rows = np.zeros(len(used), np.int64)
+        rows[used] = self.words.find(words.dictionary.filter(pa.array(used)))
+
+        table = pa.concat_arrays([self.pieces.ids, self.words.ids])
+        of_text = np.concatenate([np.repeat(np.arange(len(texts)), [*map(len, heads)]), owner[after]])
+        codes = np.concatenate([head, len(self.pieces.ids) + rows[code[after]]])[np.argsort(of_text, kind="stable")]
+        return regroup(table, codes, np.cumsum([0, *np.bincount(of_text, minlength=len(texts))]))
+
+
+def white_ends(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each word begins, and whether it ends, with white space; an empty one, which lies between spaces, does both."""
+    empty = pc.equal(words, "")
+    trimmed = pc.utf8_ltrim_whitespace(words), pc.utf8_rtrim_whitespace(words)
+    opens, closes = (pc.or_(empty, pc.not_equal(words, t)).to_numpy(zero_copy_only=False) for t in trimmed)
+    return opens, closes
 
 
 def _encoded(encoder: Encoder, batch: pa.Array) -> pa.ListArray:
-    parts, texts, chars = [], [], 0
-    for value in batch:
-        texts.append(value.as_py())
-        chars += len(texts[-1] or "")
-        if chars > CHUNK_CHARS:
-            parts.append(encoder.encode(texts))
-            texts, chars = [], 0
-    return pa.concat_arrays([*parts, encoder.encode(texts)])
+    if not len(batch):
+        return pa.array([], pa.list_(pa.int32()))
+    ends = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = [*np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1, len(batch)]
+    return pa.concat_arrays([encoder.encode(batch[start:end]) for start, end in pairwise([0, *cuts])])
 
 
 def _decoded(vocabulary: pa.Array, batch: pa.ListArray) -> pa.Array:
@@ -275,7 +310,7 @@ def _decoded(vocabulary: pa.Array, batch: pa.ListArray) -> pa.Array:
     ends = np.frombuffer(found.buffers()[1], np.int64)[found.offset :][starts] if len(found) else np.zeros(len(starts), np.int64)
     data = found.buffers()[2] or pa.py_buffer(b"")
     joined = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends.tobytes()), data])
-    return pa.compute.if_else(batch.is_valid(), joined, None)
+    return pc.if_else(batch.is_valid(), joined, None)
 
 
 def encode(text: Column | str, tokens: list[bytes], pattern: str = PATTERN) -> Column:
@@ -309,10 +344,10 @@ def encode_and_check(text: Column | str, tokens: list[bytes], pattern: str = PAT
     def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, vocabulary = Encoder(tokens, pattern), pa.array(tokens, pa.large_binary())
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                texts = batch.slice(start, 500)
+            for start in range(0, len(batch), 2000):
+                texts = batch.slice(start, 2000)
                 ids = _encoded(encoder, texts)
-                intact = pa.compute.equal(_decoded(vocabulary, ids), texts.fill_null("").cast(pa.binary()).cast(pa.large_binary()))
+                intact = pc.equal(_decoded(vocabulary, ids), texts.fill_null("").cast(pa.binary()).cast(pa.large_binary()))
                 yield pa.StructArray.from_arrays([ids, intact], ["ids", "intact"])
             pa.default_memory_pool().release_unused()
 

@@ -6,7 +6,8 @@ side s (growing fourfold per level), a query looks at the points of its own and
 Any point outside that block is more than s away, so when the query's k-th
 nearest candidate lies within s, its answer is exact; otherwise the query
 moves on to the next, coarser level.  The coarsest level's block covers the
-whole sphere, so every query is answered exactly.
+whole sphere, so every query is answered exactly.  Cells of the block that miss
+the sphere or lie more than s away, two thirds of them, are never asked.
 
 Where points crowd, as in a dense city, their cells are too full to pair at
 the usual finest level.  Queries in such cells start at finer levels, as many
@@ -20,6 +21,7 @@ number of rows still adds at most k + 1 candidates to any query.
 
 from __future__ import annotations
 
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,6 +56,22 @@ def _neighbour_cells() -> F.Column:
     )
 
 
+#: Relative allowance for rounding wherever a cell or a point is left out by its distance.
+MARGIN = 1e-6
+
+
+def _in_reach(s: float) -> F.Column:
+    """Whether the cell (cx, cy, cz) of side s meets the unit sphere within s of the point (x, y, z); no other can hold an answer."""
+    away, least, most = F.lit(0.0), F.lit(0.0), F.lit(0.0)
+    for a in "xyz":
+        low, high = F.col(f"c{a}") * F.lit(s), (F.col(f"c{a}") + 1) * F.lit(s)
+        away += F.pow(F.greatest(low - F.col(a), F.col(a) - high, F.lit(0.0)), 2)
+        least += F.pow(F.greatest(low, -high, F.lit(0.0)), 2)
+        most += F.pow(F.greatest(F.abs(low), F.abs(high)), 2)
+    slack = MARGIN * s
+    return (away <= (s + slack) ** 2) & (least <= (1 + slack) ** 2) & (most >= (1 - slack) ** 2)
+
+
 DEEPEST = 14  # cells of about two centimetres
 
 
@@ -77,32 +95,24 @@ def nearest_neighbours(points: DataFrame, k: int = 3, finest: int = 7, crowd: in
         start += 1
     for level in range(start, -1, -1):
         s = 4.0 ** -level if level else 2.0
+        last = s >= 2.0
         asked = pending
         if level > finest:
             full = _crowded_cells(reps, level - 1, crowd)
             asked = _cells(pending, 4.0 ** -(level - 1)).join(full, ["cx", "cy", "cz"], "left_semi")
-        q = _cells(asked, s).select("id", "lat", "lon", "x", "y", "z", "cx", "cy", "cz")
-        q = q.select("*", _neighbour_cells().alias("o")).select(
-            F.col("id").alias("qid"), F.col("lat").alias("qlat"), F.col("lon").alias("qlon"),
-            F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("z").alias("qz"),
-            (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"),
-            (F.col("cz") + F.col("o.dz")).alias("cz"),
-        )
-        c = _cells(reps, s).select("id", "lat", "lon", "x", "y", "z", "cx", "cy", "cz")
+        q = _cells(asked, s).select("*", _neighbour_cells().alias("o"))
+        q = q.withColumns({f"c{a}": F.col(f"c{a}") + F.col(f"o.d{a}") for a in "xyz"}).where(_in_reach(s))
+        q = q.select(F.col("id").alias("qid"), F.col("lat").alias("qlat"), F.col("lon").alias("qlon"), "cx", "cy", "cz")
+        c = _cells(reps, s).select("id", "lat", "lon", "cx", "cy", "cz")
         pairs = q.join(c, ["cx", "cy", "cz"]).where(F.col("qid") != F.col("id"))
-        chord = F.sqrt(F.pow(F.col("qx") - F.col("x"), 2) + F.pow(F.col("qy") - F.col("y"), 2) + F.pow(F.col("qz") - F.col("z"), 2))
-        scored = pairs.select(
-            "qid", F.col("id").alias("neighbor_id"), chord.alias("chord"),
-            haversine_km("qlat", "qlon", "lat", "lon").alias("distance_km"),
-        )
-        w = Window.partitionBy("qid").orderBy("distance_km", "neighbor_id")
-        top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        per_q = top.groupBy("qid").agg(F.count(F.lit(1)).alias("n"), F.max("chord").alias("kth"))
-        last = s >= 2.0
-        done_ids = per_q.where(F.lit(last) | ((F.col("n") >= k) & (F.col("kth") <= F.lit(s)))).select("qid")
-        done = top.join(done_ids, "qid", "left_semi").checkpoint()
+        scored = pairs.select("qid", F.col("id").alias("neighbor_id"), haversine_km("qlat", "qlon", "lat", "lon").alias("distance_km"))
+        if not last:  # points farther than s may lack nearer ones outside the block
+            scored = scored.where(F.col("distance_km") <= 2 * EARTH_RADIUS_KM * math.asin(s / 2) * (1 - MARGIN))
+        of_query = Window.partitionBy("qid")
+        top = scored.withColumn("rank", F.row_number().over(of_query.orderBy("distance_km", "neighbor_id"))).where(F.col("rank") <= k)
+        done = top.withColumn("n", F.count(F.lit(1)).over(of_query)).where(F.lit(last) | (F.col("n") >= k)).checkpoint()
         answers.append(done.select(F.col("qid").alias("id"), F.col("rank").cast("int"), "neighbor_id", "distance_km"))
-        pending = pending.join(done.select(F.col("qid").alias("id")).distinct(), "id", "left_anti").checkpoint()
+        pending = pending.join(done.where("rank = 1").select(F.col("qid").alias("id")), "id", "left_anti").checkpoint()
         if last or pending.limit(1).count() == 0:
             break
     out = answers[0]

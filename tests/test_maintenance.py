@@ -140,6 +140,17 @@ def test_nearest_matches_brute_force_on_odd_points(spark):
         assert abs(got[key][1] - d) < 1e-6
 
 
+def test_nearest_asks_only_cells_that_can_hold_an_answer(spark):
+    from snapshot_lake.operators import geo
+
+    points = spark.range(500).select("id", (F.rand(3) * 180 - 90).alias("lat"), (F.rand(4) * 360 - 180).alias("lon"))
+    for level in (2, 7, 14):
+        cells = geo._cells(geo._unit_vector(points), 4.0 ** -level).select("*", geo._neighbour_cells().alias("o"))
+        asked = cells.withColumns({f"c{a}": F.col(f"c{a}") + F.col(f"o.d{a}") for a in "xyz"}).where(geo._in_reach(4.0 ** -level))
+        own = asked.where("o.dx = 0 AND o.dy = 0 AND o.dz = 0").count()
+        assert own == 500 and asked.count() < 500 * 14
+
+
 def test_nearest_within_a_crowded_place(spark):
     import numpy as np
 

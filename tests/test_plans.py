@@ -3,6 +3,8 @@
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from snapshot_lake.plans import daily, jobs, layers, queries
 from snapshot_lake.sources import catalog
 from snapshot_lake.sources.tables import brewery_records
@@ -43,3 +45,14 @@ def test_bounded_scan_reads_only_its_dates(spark, sf001, scratch_dir):
     p = plan(catalog.bounded_scan(layers.read_silver(spark, root), "2025-08-05", "2025-08-10"))
     filters = [line for line in p.splitlines() if "PartitionFilters" in line][0]
     assert ">= 2025-08-05" in filters and "<= 2025-08-10" in filters
+
+
+def test_rows_to_write_move_once(spark):
+    keys = ["ingestion_date", "country", "state"]
+    rows = spark.range(100).select("id", *[(F.col("id") % n).cast("string").alias(key) for n, key in enumerate(keys, 2)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tree = plan(layers._spread(rows, keys, layers.file_buckets(rows, keys), 4), "simple")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in tree and "SortMergeJoin" not in tree

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapshot_lake.lake import ensure_checkpoint_dir
-from snapshot_lake.llm import bloom
+from snapshot_lake.operators import bloom
 from snapshot_lake.operators.skew import join_groups
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

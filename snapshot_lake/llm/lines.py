@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapshot_lake.lake import ensure_checkpoint_dir
-from snapshot_lake.llm import bloom
 from snapshot_lake.llm.links import Links
+from snapshot_lake.operators import bloom
 from snapshot_lake.operators.graph import components
 from snapshot_lake.operators.skew import join_groups
 

@@ -40,7 +40,7 @@ from pyspark.sql.datasource import (
 from pyspark.sql.types import StructType
 
 from snapshot_lake.lake import ensure_checkpoint_dir
-from snapshot_lake.llm import bloom
+from snapshot_lake.operators import bloom
 
 #: The columns and the header that each comes from.
 HEADERS = {

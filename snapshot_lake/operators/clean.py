@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from snapshot_lake import spec
 from snapshot_lake.functions.text import is_iso_date, parse_decimal, trim_spaces
+from snapshot_lake.lake import ensure_checkpoint_dir
+from snapshot_lake.operators import bloom
 
 
 def is_empty_frame(df: DataFrame | None) -> bool:
@@ -122,6 +124,26 @@ def silver_history(records: DataFrame) -> DataFrame:
     return as_stored(cleaned.withColumnRenamed("run_date", "ingestion_date"))
 
 
+def silver_history_of_stored(records: DataFrame) -> DataFrame:
+    """What `silver_history` gives, for records that can be read again for little, such as a table.
+
+    A first pass over two columns finds the ids that come more than once on a
+    date, and keeps them in a Bloom filter.  Only their records are shuffled to
+    find the latest; all others are cleaned where they are read.
+    """
+    ensure_checkpoint_dir(records.sparkSession)
+    dated = records.where(is_iso_date("run_date")).select("run_date", *spec.BRONZE_FIELDS)
+    h = F.xxhash64("run_date", trim_spaces("id"))
+    repeated = dated.groupBy(h.alias("h")).count().where("count > 1").select("h").checkpoint()
+    blocks = bloom.blocks_for(repeated.count())
+    block, bits = bloom.places(F.col("h"), blocks)
+    filter = bloom.bitmaps(repeated.select(block.alias("block"), F.explode(F.array(*bits)).alias("bit")))
+    tested = bloom.with_test(dated, h, filter, blocks, "repeated")
+    alone = fill_defaults(cast_coordinates(trim_strings(tested.where("NOT repeated")))).select(*spec.CLEAN_COLUMNS, "run_date")
+    latest = silver_transform(tested.where("repeated").drop("repeated"), snapshot_cols=["run_date"])
+    return as_stored(alone.unionByName(latest).withColumnRenamed("run_date", "ingestion_date"))
+
+
 def silver_partition_weights(records: DataFrame, dated: bool = True) -> DataFrame:
     """One row per Bronze record with the Silver partition it will land in.
 

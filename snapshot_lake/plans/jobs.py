@@ -18,7 +18,7 @@ from snapshot_lake import spec
 from snapshot_lake.functions.text import is_iso_date
 from snapshot_lake.lake import partition_folders
 from snapshot_lake.operators.aggregate import gold_counts
-from snapshot_lake.operators.clean import silver_history, silver_partition_weights, silver_rows, silver_transform
+from snapshot_lake.operators.clean import silver_history_of_stored, silver_partition_weights, silver_rows, silver_transform
 from snapshot_lake.plans import layers
 from snapshot_lake.sources.listing import SnapshotNotFound
 
@@ -89,7 +89,7 @@ def silver_to_gold(
 def silver_backfill(spark: SparkSession, records: DataFrame, silver_root: str) -> JobResult:
     """Rebuild Silver for every well-formed run date in one distributed pass."""
     buckets = layers.file_buckets(silver_partition_weights(records), spec.PARTITION_KEYS)
-    counts = layers.write_counted(silver_history(records), silver_root, spec.PARTITION_KEYS, buckets=buckets)
+    counts = layers.write_counted(silver_history_of_stored(records), silver_root, spec.PARTITION_KEYS, buckets=buckets)
     return JobResult(None, sum(counts.values()), counts)
 
 

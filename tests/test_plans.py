@@ -5,6 +5,7 @@ import io
 
 from pyspark.sql import functions as F
 
+from snapshot_lake.operators.clean import silver_history, silver_history_of_stored
 from snapshot_lake.plans import daily, jobs, layers, queries
 from snapshot_lake.sources import catalog
 from snapshot_lake.sources.tables import brewery_records
@@ -56,3 +57,16 @@ def test_rows_to_write_move_once(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in tree and "SortMergeJoin" not in tree
+
+
+def test_only_repeated_ids_are_shuffled_for_silver(spark, sf001, odd, scratch_dir):
+    for folder in (sf001, odd):
+        records = brewery_records(spark, folder)
+        stored, history = silver_history_of_stored(records), silver_history(records)
+        assert stored.schema.simpleString() == history.schema.simpleString()
+        assert stored.exceptAll(history).isEmpty() and history.exceptAll(stored).isEmpty()
+    once = brewery_records(spark, sf001).dropDuplicates(["run_date", "id"])
+    once.write.parquet(f"{scratch_dir}/once")
+    tree = plan(silver_history_of_stored(spark.read.parquet(f"{scratch_dir}/once")), "simple")
+    cleaned_in_place = tree[tree.index("Union") :].split("SortAggregate")[0]
+    assert "FileScan parquet" in cleaned_in_place and "hashpartitioning" not in cleaned_in_place

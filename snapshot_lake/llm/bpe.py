@@ -31,9 +31,11 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = np.int32(2**31 - 1)
 #: Distinct words a task remembers before it starts afresh; bounds memory, not results.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 #: Bytes of text that are split and encoded at once.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 2_000_000
+#: Token ids that are decoded at once.
+CHUNK_IDS = 500_000
 MATRIX_CELLS = 500_000
 LONG_PIECE = 256
 
@@ -295,12 +297,21 @@ def white_ends(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return opens, closes
 
 
-def _encoded(encoder: Encoder, batch: pa.Array) -> pa.ListArray:
-    if not len(batch):
-        return pa.array([], pa.list_(pa.int32()))
-    ends = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
-    cuts = [*np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1, len(batch)]
-    return pa.concat_arrays([encoder.encode(batch[start:end]) for start, end in pairwise([0, *cuts])])
+def _slices(batches: Iterator[pa.Array], most: int) -> Iterator[pa.Array]:
+    """The rows of texts or lists in slices of about `most` bytes or entries, so that a task's memory doesn't grow with its batches."""
+    for batch in batches:
+        length = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
+        ends = np.cumsum(length(batch).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = [*np.flatnonzero(np.diff(ends // most)) + 1, len(batch)]
+        for start, end in pairwise([0, *cuts]):
+            yield batch[start:end]
+            pa.default_memory_pool().release_unused()
+
+
+def encoded_slices(encoder: Encoder, batches: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """The texts of all batches, a slice at a time, with their token ids."""
+    for texts in _slices(batches, CHUNK_BYTES):
+        yield texts, encoder.encode(texts) if len(texts) else pa.array([], pa.list_(pa.int32()))
 
 
 def _decoded(vocabulary: pa.Array, batch: pa.ListArray) -> pa.Array:
@@ -318,9 +329,8 @@ def encode(text: Column | str, tokens: list[bytes], pattern: str = PATTERN) -> C
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(tokens, pattern)
-        for batch in batches:
-            yield _encoded(encoder, batch)
+        for _, ids in encoded_slices(Encoder(tokens, pattern), batches):
+            yield ids
 
     return encoded(text)
 
@@ -331,8 +341,8 @@ def decode(ids: Column | str, tokens: list[bytes]) -> Column:
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = pa.array(tokens, pa.large_binary())
-        for batch in batches:
-            yield _decoded(vocabulary, batch).cast(pa.binary())
+        for ids in _slices(batches, CHUNK_IDS):
+            yield _decoded(vocabulary, ids).cast(pa.binary())
 
     return decoded(ids)
 
@@ -342,13 +352,9 @@ def encode_and_check(text: Column | str, tokens: list[bytes], pattern: str = PAT
 
     @F.arrow_udf("struct<ids array<int>, intact boolean>")
     def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, vocabulary = Encoder(tokens, pattern), pa.array(tokens, pa.large_binary())
-        for batch in batches:
-            for start in range(0, len(batch), 2000):
-                texts = batch.slice(start, 2000)
-                ids = _encoded(encoder, texts)
-                intact = pc.equal(_decoded(vocabulary, ids), texts.fill_null("").cast(pa.binary()).cast(pa.large_binary()))
-                yield pa.StructArray.from_arrays([ids, intact], ["ids", "intact"])
-            pa.default_memory_pool().release_unused()
+        vocabulary = pa.array(tokens, pa.large_binary())
+        for texts, ids in encoded_slices(Encoder(tokens, pattern), batches):
+            intact = pc.equal(_decoded(vocabulary, ids), texts.fill_null("").cast(pa.binary()).cast(pa.large_binary()))
+            yield pa.StructArray.from_arrays([ids, intact], ["ids", "intact"])
 
     return checked(text)
